@@ -30,7 +30,7 @@ def split_fields(c: Column | str, sep: str) -> Column:
     """
     esc = "\\" + sep if sep in r".|\^$*+?()[]{}/" else sep
     stripped = F.regexp_replace(_col(c), esc + r"+\z", "")
-    return F.split(stripped, esc)
+    return F.when(stripped == "", F.array().cast("array<string>")).otherwise(F.split(stripped, esc))
 
 
 def is_ascii(c: Column | str) -> Column:
