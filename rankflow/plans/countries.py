@@ -24,11 +24,16 @@ def _located(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_places(photos, _hierarchy(spark, data_dir))
 
 
-def place_hierarchy_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``place_id, country, locality, neighbourhood`` for every resolving place row."""
-    return with_hierarchy(places_with_position(spark, data_dir)).select(
-        "place_id", "country", "locality", "neighbourhood"
-    )
+def place_hierarchy_lookup(spark: SparkSession, data_dir: str, in_table_order: bool = False) -> DataFrame:
+    """``place_id, country, locality, neighbourhood`` for every resolving place row.
+
+    ``in_table_order`` sorts by table position, for writing a lookup whose
+    last line per place id is the one that wins.
+    """
+    rows = with_hierarchy(places_with_position(spark, data_dir))
+    if in_table_order:
+        rows = rows.orderBy("_pos")
+    return rows.select("place_id", "country", "locality", "neighbourhood")
 
 
 def photo_owner_places(spark: SparkSession, data_dir: str) -> DataFrame:

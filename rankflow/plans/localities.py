@@ -15,12 +15,16 @@ def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.photo_locality_tags(load_photos(spark, data_dir), lookup)
 
 
-def place_locality_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def place_locality_lookup(spark: SparkSession, data_dir: str, in_table_order: bool = False) -> DataFrame:
     """``place_id, locality`` for every locality or neighbourhood place row.
 
-    Repeated place ids each give a row; a reader keeps the last one.
+    Repeated place ids each give a row; a reader keeps the last one, so
+    ``in_table_order`` sorts by table position for writing.
     """
-    return with_locality(places_with_position(spark, data_dir)).select("place_id", "locality")
+    rows = with_locality(places_with_position(spark, data_dir))
+    if in_table_order:
+        rows = rows.orderBy("_pos")
+    return rows.select("place_id", "locality")
 
 
 def photo_locality_tags(spark: SparkSession, data_dir: str) -> DataFrame:
