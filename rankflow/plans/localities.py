@@ -55,4 +55,5 @@ def top_tags_per_locality(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 
 def top_localities_with_tags(spark: SparkSession, data_dir: str, n: int = 50, k: int = 10) -> DataFrame:
     """The ``n`` busiest localities by ASCII-tagged photos, each with its ``k`` commonest tags."""
-    return ops.top_localities_with_tags(_tagged(spark, data_dir), n, k)
+    lookup = locality_lookup(places_with_position(spark, data_dir))
+    return ops.top_localities_with_tags(ops.located_photos(load_photos(spark, data_dir), lookup), n, k)
