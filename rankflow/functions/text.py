@@ -61,14 +61,19 @@ def fixed_point_text(c: Column | str, places: int = 6) -> Column:
     return F.when(text.endswith("."), F.concat(text, F.lit("0"))).otherwise(text)
 
 
-@F.pandas_udf(StringType())
-def shortest_double_text(values: pd.Series) -> pd.Series:
+def shortest_double_text(c: Column | str) -> Column:
     """Shortest decimal text that reads back to the same double, e.g. ``3.0``.
 
     Always positional (no exponent) with at least one digit after the point.
-    Vectorised over Arrow batches; used only on small report rows, where the
-    JVM's own double printing is not always the shortest form.
+    A vectorised pandas UDF over Arrow batches, used only on small report
+    rows, where the JVM's own double printing is not always the shortest form.
+    The function is defined here so that it ships to executors by value.
     """
-    return values.map(
-        lambda x: None if pd.isna(x) else np.format_float_positional(float(x), unique=True, trim="0")
-    )
+
+    @F.pandas_udf(StringType())
+    def shortest(values: pd.Series) -> pd.Series:
+        return values.map(
+            lambda x: None if pd.isna(x) else np.format_float_positional(float(x), unique=True, trim="0")
+        )
+
+    return shortest(_col(c))
