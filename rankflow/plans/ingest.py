@@ -7,13 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankflow.session import scratch_dir
 from rankflow.sources import feed
+from rankflow.sources.incremental import ingest_feed_files, read_store
 from rankflow.sources.loaders import load_movies, load_photos, load_places, load_profile
 from rankflow.sources.tables import read_table
 
 __all__ = [
     "load_movies", "load_photos", "load_places", "load_profile", "load_rating_lines",
     "write_rating_lines", "ratings_upsert", "merge_ratings", "write_ratings_upsert",
+    "incremental_rating_ingest",
 ]
 
 
@@ -79,3 +82,15 @@ def write_ratings_upsert(spark: SparkSession, data_dir: str, out_dir: str) -> No
         feed.quarantine(classified).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     finally:
         classified.unpersist()
+
+
+def incremental_rating_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None,
+                              files_per_batch: int = 1) -> DataFrame:
+    """Ingest the feed file by file into a restartable append-only store and return its rows.
+
+    With an existing ``store_dir`` only files not yet committed there are
+    processed.
+    """
+    store = store_dir or scratch_dir(spark, "rating-store")
+    ingest_feed_files(spark, read_table(spark, data_dir, "rating_lines"), store, files_per_batch)
+    return read_store(spark, store)

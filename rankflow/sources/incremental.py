@@ -1,0 +1,93 @@
+"""Incremental, restartable ingestion of rating feed files into an append-only store.
+
+Layout of a store folder::
+
+    ratings/batch_id=K/      typed rows of batch K
+    quarantine/batch_id=K/   malformed lines of batch K
+    commits/batch_id=K/      the file names batch K covered, written last
+
+A batch is visible only once its commit folder exists.  After a stop, the
+next run starts at the first file without a commit, reuses the next batch
+number, and replaces any half-written data folders of that number, so no
+line is ever stored twice and none is skipped.  Only file names (one row per
+feed file) are brought to the driver to plan the batches.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rankflow.sources import feed
+
+TYPED_SCHEMA = "file_name string, line_no bigint, user_id bigint, movie_id bigint, rating double, rated_at timestamp"
+QUARANTINE_SCHEMA = "file_name string, line_no bigint, line string"
+COMMIT_SCHEMA = "file_name string"
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        # Before the first commit the folder does not exist yet.
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        return spark.createDataFrame([], schema + ", batch_id int")
+
+
+def committed_files(spark: SparkSession, store_dir: str) -> DataFrame:
+    """``file_name, batch_id`` of every committed feed file."""
+    return _read(spark, os.path.join(store_dir, "commits"), COMMIT_SCHEMA)
+
+
+def ingest_feed_files(spark: SparkSession, lines: DataFrame, store_dir: str, files_per_batch: int = 1,
+                      max_batches: int | None = None) -> int:
+    """Process uncommitted feed files in file-name order; return the number of batches run.
+
+    ``max_batches`` stops early (as an interrupted run would); calling again
+    resumes where the last committed batch ended.
+    """
+    commits = committed_files(spark, store_dir)
+    done = commits.agg(F.max("batch_id")).first()[0]
+    next_batch = 0 if done is None else int(done) + 1
+    pending = [
+        r[0] for r in lines.select("file_name").distinct().join(commits, "file_name", "left_anti")
+        .orderBy("file_name").collect()
+    ]
+    runs = 0
+    for start in range(0, len(pending), files_per_batch):
+        if max_batches is not None and runs >= max_batches:
+            break
+        chunk = pending[start:start + files_per_batch]
+        batch = next_batch + runs
+        part = f"batch_id={batch}"
+        classified = feed.classify_lines(lines.filter(F.col("file_name").isin(chunk))).persist()
+        try:
+            feed.valid_ratings(classified).write.mode("overwrite").parquet(os.path.join(store_dir, "ratings", part))
+            feed.quarantine(classified).write.mode("overwrite").parquet(os.path.join(store_dir, "quarantine", part))
+        finally:
+            classified.unpersist()
+        spark.createDataFrame([(f,) for f in chunk], COMMIT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            os.path.join(store_dir, "commits", part)
+        )
+        runs += 1
+    return runs
+
+
+def _committed(spark: SparkSession, store_dir: str, kind: str, schema: str) -> DataFrame:
+    rows = _read(spark, os.path.join(store_dir, kind), schema)
+    batches = committed_files(spark, store_dir).select("batch_id").distinct()
+    return rows.join(batches, "batch_id", "left_semi").drop("batch_id")
+
+
+def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Typed rows of all committed batches."""
+    return _committed(spark, store_dir, "ratings", TYPED_SCHEMA)
+
+
+def read_quarantine(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Malformed lines of all committed batches."""
+    return _committed(spark, store_dir, "quarantine", QUARANTINE_SCHEMA)
