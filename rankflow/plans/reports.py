@@ -78,3 +78,13 @@ def load_place_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_dir(spark, "place-lookup")
     write_place_hierarchy_lookup(spark, data_dir, path)
     return read_place_lookup(spark, path)
+
+
+def write_photo_locality_tags(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Save the located tag occurrences as tab-separated ``locality, tag, photo_id`` text."""
+    write_tsv(localities.photo_locality_tags(spark, data_dir), path)
+
+
+def write_photo_owner_places(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Save located owners as tab-separated text, a null neighbourhood as ``NULL``."""
+    write_tsv(countries.photo_owner_places(spark, data_dir), path)
