@@ -51,6 +51,7 @@ JOBS: dict[str, Job] = {
     "candidate_scores": recommend.candidate_scores,
     "recommend_top_movies": recommend.recommend_top_movies,
     "recommend_top_movies_skip_undefined": recommend.recommend_top_movies_skip_undefined,
+    "similar_movies": recommend.similar_movies,
     # Reports and read-back
     "locality_report_lines": reports.locality_report_lines,
     "country_report_lines": reports.country_report_lines,
