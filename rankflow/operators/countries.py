@@ -22,29 +22,36 @@ def photo_owner_places(photos: DataFrame, hierarchy: DataFrame) -> DataFrame:
 
 
 def distinct_owner_places(located: DataFrame) -> DataFrame:
-    """Distinct ``(country, locality, neighbourhood, owner)`` with a non-empty owner.
-
-    One shuffle shrinks photo rows to owner-place combinations; both owner
-    counts below read this result, and Spark reuses its exchange.
-    """
+    """Distinct ``(country, locality, neighbourhood, owner)`` with a non-empty owner."""
     return located.filter(nonempty_owner()).select(
         "country", "locality", "neighbourhood", "owner"
     ).distinct()
 
 
-def locality_user_counts(owner_places: DataFrame) -> DataFrame:
+def owner_counts(located: DataFrame) -> DataFrame:
+    """Distinct owners per locality and per neighbourhood, in one aggregation.
+
+    Grouping sets compute both levels from one shuffle of the photo rows:
+    ``level`` 1 rows are localities (neighbourhood photos included), level 0
+    rows are (locality, neighbourhood) pairs.  Spark plans the distinct count
+    as a partial aggregation on (keys, owner) first, so a hot locality is
+    spread over many tasks before its owners are counted.
+    """
+    rows = located.filter(nonempty_owner())
+    return rows.groupingSets(
+        [["country", "locality", "neighbourhood"], ["country", "locality"]], "country", "locality", "neighbourhood"
+    ).agg(F.count_distinct("owner").alias("owners"), F.grouping_id().alias("level"))
+
+
+def locality_user_counts(counts: DataFrame) -> DataFrame:
     """``country, locality, user_count``: distinct owners, neighbourhoods included."""
-    return owner_places.groupBy("country", "locality").agg(
-        F.count_distinct("owner").alias("user_count")
-    )
+    return counts.filter(F.col("level") == 1).select("country", "locality", F.col("owners").alias("user_count"))
 
 
-def neighbourhood_user_counts(owner_places: DataFrame) -> DataFrame:
+def neighbourhood_user_counts(counts: DataFrame) -> DataFrame:
     """``country, locality, neighbourhood, neighbourhood_user_count``."""
-    return (
-        owner_places.filter(F.col("neighbourhood").isNotNull())
-        .groupBy("country", "locality", "neighbourhood")
-        .agg(F.count(F.lit(1)).alias("neighbourhood_user_count"))
+    return counts.filter((F.col("level") == 0) & F.col("neighbourhood").isNotNull()).select(
+        "country", "locality", "neighbourhood", F.col("owners").alias("neighbourhood_user_count")
     )
 
 
@@ -71,9 +78,9 @@ RESULT_COLUMNS = ["country", "rank", "locality", "user_count", "neighbourhood",
 
 def country_top_localities(located: DataFrame, k: int = 10) -> DataFrame:
     """Per country the ``k`` localities with most owners, each with its leading neighbourhood."""
-    owner_places = distinct_owner_places(located)
-    top = top_localities_per_country(locality_user_counts(owner_places), k)
-    leaders = top_neighbourhood(neighbourhood_user_counts(owner_places))
+    counts = owner_counts(located)
+    top = top_localities_per_country(locality_user_counts(counts), k)
+    leaders = top_neighbourhood(neighbourhood_user_counts(counts))
     return top.join(leaders, ["country", "locality"], "left").select(*RESULT_COLUMNS)
 
 

@@ -43,17 +43,17 @@ def photo_owner_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def locality_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct owners of every locality, its neighbourhoods included."""
-    return ops.locality_user_counts(ops.distinct_owner_places(_located(spark, data_dir)))
+    return ops.locality_user_counts(ops.owner_counts(_located(spark, data_dir)))
 
 
 def neighbourhood_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct owners of every neighbourhood."""
-    return ops.neighbourhood_user_counts(ops.distinct_owner_places(_located(spark, data_dir)))
+    return ops.neighbourhood_user_counts(ops.owner_counts(_located(spark, data_dir)))
 
 
 def top_neighbourhood_per_locality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbourhood with the most distinct owners in each locality."""
-    counts = ops.neighbourhood_user_counts(ops.distinct_owner_places(_located(spark, data_dir)))
+    counts = ops.neighbourhood_user_counts(ops.owner_counts(_located(spark, data_dir)))
     return ops.top_neighbourhood(counts).select(
         "country", "locality", "neighbourhood", "neighbourhood_user_count"
     )
