@@ -42,13 +42,14 @@ def write_tsv(df: DataFrame, path: str, null_text: str = NULL_TEXT, mode: str =
     df.select(tsv_line(df.columns, null_text).alias("value")).write.mode(mode).text(path)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:
     """Text lines with ``line_no``, their 1-based position in file order.
 
     Files are ordered by path.  Within a file, a split's lines are contiguous
     and in order inside one task, so (file, split start, generated id) orders
     every line; per-split counts then give dense positions without sorting
-    the lines themselves.
+    the lines themselves.  ``with_file`` adds ``file`` and ``file_line_no``,
+    the position within the file.
     """
     raw = spark.read.text(path).select(
         "value",
@@ -64,8 +65,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             F.lit(0),
         ),
     ).select("_file", "_block", "_offset", "_first")
-    return raw.join(offsets, ["_file", "_block"]).select(
-        (F.col("_offset") + F.col("_id") - F.col("_first") + 1).alias("line_no"), "value"
+    numbered = raw.join(offsets, ["_file", "_block"]).select(
+        (F.col("_offset") + F.col("_id") - F.col("_first") + 1).alias("line_no"), "value", "_file"
+    )
+    if not with_file:
+        return numbered.drop("_file")
+    starts = numbered.groupBy("_file").agg(F.min("line_no").alias("_start"))
+    return numbered.join(starts, "_file").select(
+        "line_no", "value", F.col("_file").alias("file"), (F.col("line_no") - F.col("_start") + 1).alias("file_line_no")
     )
 
 
