@@ -103,7 +103,7 @@ def read_locality_report(spark: SparkSession, path: str) -> DataFrame:
     """
     fields = split_fields(F.col("value"), "\t")
     return spark.read.text(path).select(
-        control_trim(F.get(fields, 1)).cast("bigint").alias("photo_count"),
+        control_trim(F.get(fields, 1)).try_cast("bigint").alias("photo_count"),
         control_trim(F.get(fields, 0)).alias("locality"),
         F.slice(fields, 3, F.greatest(F.size(fields) - 2, F.lit(0))).alias("tags"),
     )
