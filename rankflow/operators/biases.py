@@ -8,17 +8,21 @@ Predictions are ``mu + b_u + b_i``.  Two estimators:
   error by exact block coordinate descent: with movie biases fixed each user
   bias has a closed form, and vice versa.  The objective is strictly convex,
   so the alternation converges to the joint optimum.  Each sweep is two
-  aggregations over the ratings; lineage is cut with a reliable checkpoint
-  every few sweeps so the plan does not grow with the iteration count.
+  aggregations over the ratings; each sweep's biases are written as a small
+  table in the shared checkpoint folder, so the plan does not grow with the
+  iteration count.
 """
 
 from __future__ import annotations
 
+import math
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.operators.genres import rated
-from rankflow.session import checkpoint_root
+from rankflow.session import scratch_dir
 
 OUTPUT = ["kind", "id", "bias"]
 
@@ -54,6 +58,27 @@ def baseline_biases(ratings: DataFrame, movie_damping: float = 25.0, user_dampin
     return _with_global([_rows("movie", movie, "movie_id"), _rows("user", user, "user_id")], mu)
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a table in the shared scratch folder and read it back, cutting its lineage."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _half_sweep(cells: DataFrame, fixed: DataFrame, current: DataFrame, key: str, other: str, fixed_col: str,
+                out_col: str, reg: float, omega: float) -> DataFrame:
+    """Exact update of one side's biases with the other side fixed, over-relaxed by ``omega``."""
+    solved = (
+        cells.join(fixed, other)
+        .groupBy(key)
+        .agg((F.sum(F.col("s") - F.col("n") * F.col(fixed_col)) / (F.lit(reg) + F.sum("n"))).alias("_gs"))
+    )
+    if omega == 1.0:
+        return solved.select(key, F.col("_gs").alias(out_col))
+    return solved.join(current, key).select(
+        key, (F.lit(1.0 - omega) * F.col(out_col) + F.lit(omega) * F.col("_gs")).alias(out_col)
+    )
+
+
 def _max_change(new: DataFrame, old: DataFrame, key: str, column: str) -> float:
     """Largest absolute move of a bias between two sweeps."""
     moved = new.join(old.withColumnRenamed(column, "_prev"), key, "full")
@@ -62,53 +87,53 @@ def _max_change(new: DataFrame, old: DataFrame, key: str, column: str) -> float:
 
 
 def fit_biases(ratings: DataFrame, reg: float = 10.0, tolerance: float = 1e-9, max_sweeps: int = 500,
-               checkpoint_every: int = 5) -> DataFrame:
+               check_every: int = 3) -> DataFrame:
     """``kind, id, bias``: the regularised least-squares biases, fitted jointly.
 
     Minimises ``sum (r - mu - b_u - b_i)^2 + reg * (sum b_u^2 + sum b_i^2)``.
-    Sweeps stop when no bias moved by more than ``tolerance`` in the last sweep
-    checked (every ``checkpoint_every`` sweeps).
+    The normal equations split into a user block and a movie block, each
+    diagonal, so block Gauss-Seidel solves each half exactly per sweep.  The
+    two-block structure makes successive over-relaxation applicable: the
+    Gauss-Seidel rate ``rho`` is measured over the first sweeps, and from then
+    on each update moves ``omega = 2 / (1 + sqrt(1 - rho))`` of the way, which
+    roughly halves the number of sweeps.  Sweeps stop when no bias moved by
+    more than ``tolerance`` in the last sweep checked (every ``check_every``
+    sweeps).
     """
-    checkpoint_root(ratings.sparkSession)
+    scratch = scratch_dir(ratings.sparkSession, "bias-fit")
     rows = rated(ratings).select("user_id", "movie_id", "rating")
     mu = _global_mean(rows)
     # Repeated (user, movie) rows act independently; fold them into sums once.
-    cells = (
-        rows.groupBy("user_id", "movie_id")
-        .agg(F.sum(F.col("rating") - mu).alias("s"), F.count(F.lit(1)).alias("n"))
-        .checkpoint(eager=True)
+    cells = _written(
+        rows.groupBy("user_id", "movie_id").agg(F.sum(F.col("rating") - mu).alias("s"), F.count(F.lit(1)).alias("n")),
+        os.path.join(scratch, "cells"),
     )
     movie = cells.select("movie_id").distinct().withColumn("b_i", F.lit(0.0))
-    user = None
-    cached: list[DataFrame] = []
+    user = cells.select("user_id").distinct().withColumn("b_u", F.lit(0.0))
+    omega = 1.0
+    changes: list[float] = []
     for sweep in range(1, max_sweeps + 1):
-        new_user = (
-            cells.join(movie, "movie_id")
-            .groupBy("user_id")
-            .agg((F.sum(F.col("s") - F.col("n") * F.col("b_i")) / (F.lit(reg) + F.sum("n"))).alias("b_u"))
-        )
-        new_movie = (
-            cells.join(new_user, "user_id")
-            .groupBy("movie_id")
-            .agg((F.sum(F.col("s") - F.col("n") * F.col("b_u")) / (F.lit(reg) + F.sum("n"))).alias("b_i"))
-        )
-        if sweep % checkpoint_every:
-            # Between checkpoints keep the iterates cached; the move is checked
-            # only at checkpoints, where comparing costs no recomputation.
-            new_user, new_movie = new_user.cache(), new_movie.cache()
-            cached.extend([new_user, new_movie])
+        # Each sweep reads the previous iterates twice (to solve and to relax),
+        # so both vectors are written out every sweep: that keeps the plan from
+        # doubling per sweep.  They are small next to the ratings.
+        new_user = _half_sweep(cells, movie, user, "user_id", "movie_id", "b_i", "b_u", reg, omega)
+        new_user = _written(new_user, os.path.join(scratch, f"user-{sweep}"))
+        new_movie = _half_sweep(cells, new_user, movie, "movie_id", "user_id", "b_u", "b_i", reg, omega)
+        new_movie = _written(new_movie, os.path.join(scratch, f"movie-{sweep}"))
+        if sweep % check_every:
             user, movie = new_user, new_movie
             continue
-        new_user, new_movie = new_user.checkpoint(eager=True), new_movie.checkpoint(eager=True)
-        change = _max_change(new_movie, movie, "movie_id", "b_i")
-        if user is not None:
-            change = max(change, _max_change(new_user, user, "user_id", "b_u"))
+        change = max(_max_change(new_movie, movie, "movie_id", "b_i"), _max_change(new_user, user, "user_id", "b_u"))
         user, movie = new_user, new_movie
-        for df in cached:
-            df.unpersist()
-        cached = []
         if change < tolerance:
             break
+        if omega == 1.0:
+            # The first steps are transient; the rate is read from the decay
+            # between two later checks, ``check_every`` sweeps apart.
+            changes.append(change)
+            if len(changes) == 2 and changes[0] > 0:
+                rate = min(max((changes[1] / changes[0]) ** (1.0 / check_every), 0.0), 0.99)
+                omega = 2.0 / (1.0 + math.sqrt(1.0 - rate))
     return _with_global(
         [_rows("user", user.withColumnRenamed("b_u", "bias"), "user_id"),
          _rows("movie", movie.withColumnRenamed("b_i", "bias"), "movie_id")],
