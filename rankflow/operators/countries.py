@@ -21,13 +21,6 @@ def photo_owner_places(photos: DataFrame, hierarchy: DataFrame) -> DataFrame:
     )
 
 
-def distinct_owner_places(located: DataFrame) -> DataFrame:
-    """Distinct ``(country, locality, neighbourhood, owner)`` with a non-empty owner."""
-    return located.filter(nonempty_owner()).select(
-        "country", "locality", "neighbourhood", "owner"
-    ).distinct()
-
-
 def owner_counts(located: DataFrame) -> DataFrame:
     """Distinct owners per locality and per neighbourhood, in one aggregation.
 
