@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, as DuckDB queries over the input tables.
+"""Oracle SQL for the jobs, as DuckDB queries over the input tables.
 
 Each ``sql/<job>.sql`` file states, independently of the Spark plan, what the
 job of that name returns; the tests run it against views named after the
