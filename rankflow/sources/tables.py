@@ -82,6 +82,10 @@ SCHEMAS = {
     "rating_lines": RATING_LINES,
 }
 
+# Tables that grow with the data; the others (gazetteer, catalogue, one
+# person's profile) are dimensions read by few tasks.
+FACT_TABLES = {"photos", "ratings", "rating_lines"}
+
 # Hidden column holding a row's table position: (file path, row index in file).
 POSITION = "_pos"
 
@@ -94,12 +98,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, with_position: boo
     """Scan one input table with its declared schema.
 
     ``with_position`` adds ``_pos``, a struct ordering rows in table order.
-    The scan is spread over the cluster when it has fewer splits than cores.
+    A fact table's scan is spread over the cluster when it has fewer files
+    than there are cores.
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
     if with_position:
         df = df.withColumn(POSITION, position_of_row())
-    return spread(df)
+    return spread(df) if name in FACT_TABLES else df
 
 
 def spread(df: DataFrame) -> DataFrame:
