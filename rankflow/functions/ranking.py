@@ -27,13 +27,29 @@ def top_per_group(
 
 
 def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
-    """Number every row of ``df`` from 1 under a global total ``order``.
+    """Number every row of ``df`` from 1 under a global total ``order``, without a single-task sort.
 
-    A global ``row_number`` needs a single ordered pass, so it is reserved for
-    small aggregated inputs (one row per locality, user or movie).
+    Rows are range-partitioned and sorted by ``order``, so each partition holds
+    a contiguous run of the ranking in order.  A generated id numbers rows
+    within their partition, and per-partition row counts (one small row per
+    partition) give each partition's starting rank.  ``order`` must be a total
+    order, which every ranking here is (ties broken by a unique key).
     """
-    w = Window.orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w))
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = ranged.withColumn("_part", F.spark_partition_id()).withColumn("_id", F.monotonically_increasing_id())
+    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    offsets = counts.withColumn(
+        "_offset",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    ).select("_part", "_offset", "_first")
+    return numbered.join(F.broadcast(offsets), "_part").withColumn(
+        rank_col, (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("int")
+    ).drop("_part", "_id", "_offset", "_first")
+
+
+def rank_small(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """Number the rows of an input already cut to a few rows (after a top-n limit)."""
+    return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
 def collect_ranked(df: DataFrame, keys: Sequence[str], rank_col: str, fields: Sequence[str],

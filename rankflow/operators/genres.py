@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankflow.functions.ranking import rank_all, top_per_group
+from rankflow.functions.ranking import rank_small, top_per_group
 
 
 def rated(ratings: DataFrame) -> DataFrame:
@@ -117,6 +117,6 @@ def genre_most_rated_movies(ratings: DataFrame, movies: DataFrame, genres: DataF
 def top_raters(averages: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` users with most rating rows (ties: user_id) with their plain average."""
     top = averages.orderBy(F.desc("rating_count"), F.asc("user_id")).limit(n)
-    return rank_all(top, [F.desc("rating_count"), F.asc("user_id")]).select(
+    return rank_small(top, [F.desc("rating_count"), F.asc("user_id")]).select(
         F.col("rank").cast("int").alias("rank"), "user_id", "rating_count", "overall_avg"
     )
