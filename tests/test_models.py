@@ -101,3 +101,38 @@ def test_genre_stats_consistent_with_top_users(spark, sf_small):
     assert joined.count() == top.count()
     assert joined.filter(top["rating_count"] != stats["rating_count"]).count() == 0
     assert locality_tag_counts(spark, sf_small).filter(F.col("tag_count") < 1).count() == 0
+
+
+def test_approx_country_ranking_lists_near_top_localities(spark, sf_small):
+    exact = {(r.country, r.locality): r.user_count for r in countries.locality_user_counts(spark, sf_small).collect()}
+    got = approx.approx_country_top_localities(spark, sf_small).collect()
+    by_country = {}
+    for (country, locality), c in exact.items():
+        by_country.setdefault(country, []).append(c)
+    for country, counts in by_country.items():
+        listed = [r for r in got if r.country == country]
+        assert [r.rank for r in sorted(listed, key=lambda r: r.rank)] == list(range(1, min(10, len(counts)) + 1))
+        tenth = sorted(counts, reverse=True)[min(10, len(counts)) - 1]
+        for r in listed:
+            assert exact[(country, r.locality)] >= 0.9 * tenth
+            assert abs(r.user_count - exact[(country, r.locality)]) <= 0.05 * exact[(country, r.locality)]
+
+
+def test_als_beats_the_global_mean_on_held_out_ratings(spark, sf_small):
+    from rankflow.operators.factors import latest_ratings, train_als
+    from rankflow.sources.tables import read_table
+
+    data = latest_ratings(read_table(spark, sf_small, "ratings")).withColumn(
+        "_held_out", F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(5)) == 0
+    )
+    train = data.filter(~F.col("_held_out")).withColumn("rated_at", F.lit(None).cast("timestamp"))
+    test = data.filter(F.col("_held_out"))
+    model = train_als(train.select("user_id", "movie_id", "rating", "rated_at"))
+    scored = model.transform(test.select(F.col("user_id").cast("int").alias("user_id"),
+                                         F.col("movie_id").cast("int").alias("movie_id"), "rating"))
+    mean = train.agg(F.avg("rating")).first()[0]
+    rmse, base = scored.agg(
+        F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2)),
+        F.sqrt(F.avg((F.lit(mean) - F.col("rating")) ** 2)),
+    ).first()
+    assert rmse < base
