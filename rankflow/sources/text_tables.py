@@ -103,7 +103,7 @@ def read_movies(spark: SparkSession, path: str, header: bool = False, raw_title:
     the title.  By default the title is the exact text between the first and
     last comma with its CSV quotes removed (``"Gamma, The (2003)"`` gives
     ``Gamma, The (2003)``).  ``raw_title=True`` instead joins the middle
-    fields with ", " and keeps quotes, as the original line-splitting did.
+    fields with ", " and keeps quotes, the text a plain comma split gives.
     Lines with fewer than three fields are dropped.
     """
     body = _body(spark, path, header).filter(~F.col("_skip") & (F.size("f") >= 3))
