@@ -66,27 +66,27 @@ def _written(df: DataFrame, path: str) -> DataFrame:
 
 def _half_sweep(cells: DataFrame, fixed: DataFrame, current: DataFrame, key: str, other: str, fixed_col: str,
                 out_col: str, reg: float, omega: float) -> DataFrame:
-    """Exact update of one side's biases with the other side fixed, over-relaxed by ``omega``."""
+    """Exact update of one side's biases with the other side fixed, over-relaxed by ``omega``.
+
+    Also records ``_move``, how far each bias moved, for the convergence check.
+    """
     solved = (
         cells.join(fixed, other)
         .groupBy(key)
         .agg((F.sum(F.col("s") - F.col("n") * F.col(fixed_col)) / (F.lit(reg) + F.sum("n"))).alias("_gs"))
     )
-    if omega == 1.0:
-        return solved.select(key, F.col("_gs").alias(out_col))
-    return solved.join(current, key).select(
-        key, (F.lit(1.0 - omega) * F.col(out_col) + F.lit(omega) * F.col("_gs")).alias(out_col)
+    relaxed = F.lit(1.0 - omega) * F.col(out_col) + F.lit(omega) * F.col("_gs")
+    return solved.join(current.select(key, out_col), key).select(
+        key, relaxed.alias(out_col), F.abs(relaxed - F.col(out_col)).alias("_move")
     )
 
 
-def _max_change(new: DataFrame, old: DataFrame, key: str, column: str) -> float:
-    """Largest absolute move of a bias between two sweeps."""
-    moved = new.join(old.withColumnRenamed(column, "_prev"), key, "full")
-    delta = F.abs(F.coalesce(F.col(column), F.lit(0.0)) - F.coalesce(F.col("_prev"), F.lit(0.0)))
-    return float(moved.agg(F.max(delta)).first()[0] or 0.0)
+def _largest_move(written: DataFrame) -> float:
+    """Largest absolute move recorded in a written sweep vector."""
+    return float(written.agg(F.max("_move")).first()[0] or 0.0)
 
 
-def fit_biases(ratings: DataFrame, reg: float = 10.0, tolerance: float = 1e-9, max_sweeps: int = 500,
+def fit_biases(ratings: DataFrame, reg: float = 10.0, tolerance: float = 1e-8, max_sweeps: int = 500,
                check_every: int = 3) -> DataFrame:
     """``kind, id, bias``: the regularised least-squares biases, fitted jointly.
 
@@ -112,30 +112,35 @@ def fit_biases(ratings: DataFrame, reg: float = 10.0, tolerance: float = 1e-9, m
     user = cells.select("user_id").distinct().withColumn("b_u", F.lit(0.0))
     omega = 1.0
     changes: list[float] = []
+    cached: list[DataFrame] = []
     for sweep in range(1, max_sweeps + 1):
-        # Each sweep reads the previous iterates twice (to solve and to relax),
-        # so both vectors are written out every sweep: that keeps the plan from
-        # doubling per sweep.  They are small next to the ratings.
-        new_user = _half_sweep(cells, movie, user, "user_id", "movie_id", "b_i", "b_u", reg, omega)
-        new_user = _written(new_user, os.path.join(scratch, f"user-{sweep}"))
-        new_movie = _half_sweep(cells, new_user, movie, "movie_id", "user_id", "b_u", "b_i", reg, omega)
-        new_movie = _written(new_movie, os.path.join(scratch, f"movie-{sweep}"))
+        # A sweep reads the previous iterates twice (to solve and to relax), so
+        # the plan doubles per sweep: iterates are cached in between and
+        # written out as small tables every ``check_every`` sweeps, which cuts
+        # the lineage and is where convergence is checked.
+        new_user = _half_sweep(cells, movie, user, "user_id", "movie_id", "b_i", "b_u", reg, omega).cache()
+        new_movie = _half_sweep(cells, new_user, movie, "movie_id", "user_id", "b_u", "b_i", reg, omega).cache()
+        cached.extend([new_user, new_movie])
         if sweep % check_every:
             user, movie = new_user, new_movie
             continue
-        change = max(_max_change(new_movie, movie, "movie_id", "b_i"), _max_change(new_user, user, "user_id", "b_u"))
-        user, movie = new_user, new_movie
+        user = _written(new_user, os.path.join(scratch, f"user-{sweep}"))
+        movie = _written(new_movie, os.path.join(scratch, f"movie-{sweep}"))
+        for df in cached:
+            df.unpersist()
+        cached = []
+        change = max(_largest_move(movie), _largest_move(user))
         if change < tolerance:
             break
         if omega == 1.0:
             # The first steps are transient; the rate is read from the decay
-            # between two later checks, ``check_every`` sweeps apart.
+            # between the second and third checks, ``check_every`` sweeps apart.
             changes.append(change)
-            if len(changes) == 2 and changes[0] > 0:
-                rate = min(max((changes[1] / changes[0]) ** (1.0 / check_every), 0.0), 0.99)
+            if len(changes) == 3 and changes[1] > 0:
+                rate = min(max((changes[2] / changes[1]) ** (1.0 / check_every), 0.0), 0.99)
                 omega = 2.0 / (1.0 + math.sqrt(1.0 - rate))
     return _with_global(
-        [_rows("user", user.withColumnRenamed("b_u", "bias"), "user_id"),
-         _rows("movie", movie.withColumnRenamed("b_i", "bias"), "movie_id")],
+        [_rows("user", user.select("user_id", F.col("b_u").alias("bias")), "user_id"),
+         _rows("movie", movie.select("movie_id", F.col("b_i").alias("bias")), "movie_id")],
         mu,
     )
