@@ -39,3 +39,22 @@ def test_filters_and_columns_reach_the_photo_scan(spark, sf_tiny):
     text = plan_text(localities.top_localities_with_tags(spark, sf_tiny))
     assert "PushedFilters: [IsNotNull(photo_id), IsNotNull(place_id)" in text
     assert "ReadSchema: struct<photo_id:string,tags:string,place_id:string>" in text
+
+
+# Jobs that fit models or write files while being planned are left out here.
+PLANNED_ONLY_SKIP = {"rating_bias_fit", "als_movie_factors", "als_recommendations", "incremental_rating_ingest",
+                     "locality_report_reload", "load_place_lookup"}
+
+
+def _batch_job_names():
+    from tests.jobs import batch_jobs
+
+    return sorted(set(batch_jobs()) - PLANNED_ONLY_SKIP)
+
+
+@pytest.mark.parametrize("name", _batch_job_names())
+def test_no_cartesian_product_anywhere(spark, sf_tiny, name):
+    from tests.jobs import batch_jobs
+
+    text = batch_jobs()[name](spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
