@@ -79,3 +79,28 @@ def test_read_lines_numbers_lines_across_files(spark):
             fh.write("\n".join(lines) + "\n")
     got = [(r.line_no, r.value) for r in read_lines(spark, folder).orderBy("line_no").collect()]
     assert got == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_table_order_spans_part_files(spark):
+    from rankflow.plans.countries import place_hierarchy_lookup
+    from rankflow.sources.loaders import load_places, places_with_position
+    from rankflow.operators.places import hierarchy_lookup
+    from rankflow.sources.tables import PLACES
+    from tests.tables import place
+
+    folder = tempfile.mkdtemp()
+    table = os.path.join(folder, "places.parquet")
+    first = [place("a", "7", "/C/R/Old"), place("b", None, None), place("c", "7", "/C/R/Cee")]
+    second = [place("a", "7", "/C/R/New"), place("d", "22", "/C/R/Dee/Nb")]
+    for name, rows in [("part-00000", first), ("part-00001", second)]:
+        staging = tempfile.mkdtemp()
+        spark.createDataFrame(rows, PLACES).coalesce(1).write.parquet(os.path.join(staging, "t"))
+        part = next(f for f in os.listdir(os.path.join(staging, "t")) if f.endswith(".parquet"))
+        os.makedirs(table, exist_ok=True)
+        with open(os.path.join(staging, "t", part), "rb") as src, open(os.path.join(table, name + ".parquet"), "wb") as dst:
+            dst.write(src.read())
+    got = [(r.row_no, r.place_id) for r in load_places(spark, folder).orderBy("row_no").collect()]
+    assert got == [(1, "a"), (3, "c"), (4, "a"), (5, "d")]
+    lookup = {r.place_id: r.locality for r in hierarchy_lookup(places_with_position(spark, folder)).collect()}
+    assert lookup == {"a": "New", "c": "Cee", "d": "Dee"}
+    assert place_hierarchy_lookup(spark, folder).count() == 4
