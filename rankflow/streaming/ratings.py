@@ -14,6 +14,8 @@ from rankflow.sources import feed
 from rankflow.sources.loaders import load_movies
 from rankflow.sources.tables import read_table
 from rankflow.streaming.common import (
+    BATCH_COLUMN,
+    batch_folder,
     output_dir,
     read_batches,
     run_until_caught_up,
@@ -86,14 +88,17 @@ def stream_rating_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def stream_ratings_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          source_dir: str | None = None) -> DataFrame:
+                          source_dir: str | None = None, compact_every: int | None = 10) -> DataFrame:
     """Continuously merge arriving feed ratings into the ratings table.
 
     Valid timed feed rows are appended to a change log, one folder per
     micro-batch (replaced on replay, so each line applies once).  The current
-    table is the starting ratings merged with the log: latest rating per
-    (user, movie), ties to feed rows, then greatest (file, line), then higher
-    rating.  A late row older than the stored one changes nothing.
+    table is the latest compacted base merged with the changes after it:
+    latest rating per (user, movie), ties to feed rows, then greatest (file,
+    line), then higher rating.  A late row older than the stored one changes
+    nothing.  Every ``compact_every`` batches the merged table is written as a
+    new base version, then a commit marker names it, so readers never see a
+    half-written base and the log they replay stays short.
     """
     out = output_dir(spark, "stream-ratings-upsert", out_dir)
     lines = stream_table(spark, data_dir, "rating_lines", source_dir)
@@ -107,12 +112,38 @@ def stream_ratings_upsert(spark: SparkSession, data_dir: str, out_dir: str | Non
             write_batch(feed.quarantine(classified), quarantine_path, batch_id)
         finally:
             classified.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_ratings(spark, data_dir, out, batch_id)
 
     run_until_caught_up(lines.writeStream.foreachBatch(publish), out)
     return current_ratings(spark, data_dir, out)
 
 
-def current_ratings(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """The ratings table as of the last committed micro-batch of :func:`stream_ratings_upsert`."""
-    changes = read_batches(spark, os.path.join(out_dir, "changes"), TYPED_SCHEMA)
-    return merge_ratings(read_table(spark, data_dir, "ratings"), changes)
+def _latest_base(spark: SparkSession, out_dir: str, upto: int | None = None) -> int | None:
+    """Batch id of the newest committed base version (at most ``upto``), if any."""
+    commits = read_batches(spark, os.path.join(out_dir, "base_commits"), "version long", keep_batch=True)
+    if upto is not None:
+        commits = commits.filter(F.col(BATCH_COLUMN) <= upto)
+    latest = commits.agg(F.max(BATCH_COLUMN)).first()[0]
+    return None if latest is None else int(latest)
+
+
+def current_ratings(spark: SparkSession, data_dir: str, out_dir: str, upto: int | None = None) -> DataFrame:
+    """The ratings table as of the last committed micro-batch (or batch ``upto``) of the upsert stream."""
+    base_id = _latest_base(spark, out_dir, upto)
+    changes = read_batches(spark, os.path.join(out_dir, "changes"), TYPED_SCHEMA, keep_batch=True)
+    if upto is not None:
+        changes = changes.filter(F.col(BATCH_COLUMN) <= upto)
+    if base_id is None:
+        base = read_table(spark, data_dir, "ratings")
+    else:
+        base = spark.read.parquet(batch_folder(os.path.join(out_dir, "base"), base_id))
+        changes = changes.filter(F.col(BATCH_COLUMN) > base_id)
+    return merge_ratings(base, changes.drop(BATCH_COLUMN))
+
+
+def compact_ratings(spark: SparkSession, data_dir: str, out_dir: str, batch_id: int) -> None:
+    """Write the table as of ``batch_id`` as a base version, then commit it with a marker."""
+    merged = current_ratings(spark, data_dir, out_dir, upto=batch_id)
+    write_batch(merged, os.path.join(out_dir, "base"), batch_id)
+    write_batch(spark.createDataFrame([(batch_id,)], "version long"), os.path.join(out_dir, "base_commits"), batch_id)

@@ -90,12 +90,19 @@ def test_feed_stream_is_exactly_once_and_upserts(spark):
     second = [("f2.csv", 1, "1,1,2.0,1500000000"), ("f2.csv", 2, "3,5,1.5,1700000000\r")]
     land(spark, landing, "a", first, RATING_LINES)
     rating_streams.stream_rating_feed_ingest(spark, tables, out, landing)
-    rating_streams.stream_ratings_upsert(spark, tables, out_up, landing)
+    rating_streams.stream_ratings_upsert(spark, tables, out_up, landing, compact_every=1)
     land(spark, landing, "b", second, RATING_LINES)
     typed = rating_streams.stream_rating_feed_ingest(spark, tables, out, landing)
     assert sorted((r.file_name, r.line_no) for r in typed.collect()) == [("f1.csv", 2), ("f2.csv", 1), ("f2.csv", 2)]
-    merged = {(r.user_id, r.movie_id): r.rating
-              for r in rating_streams.stream_ratings_upsert(spark, tables, out_up, landing).collect()}
+    upserted = rating_streams.stream_ratings_upsert(spark, tables, out_up, landing, compact_every=1)
+    merged = {(r.user_id, r.movie_id): r.rating for r in upserted.collect()}
+    # Both batches were compacted into base versions; the merged view is the same without them.
+    assert {"batch_id=0", "batch_id=1"} <= set(os.listdir(os.path.join(out_up, "base_commits")))
+    uncompacted = ingest.merge_ratings(
+        spark.read.parquet(os.path.join(tables, "ratings.parquet")),
+        spark.read.parquet(os.path.join(out_up, "changes")).drop("batch_id"),
+    )
+    assert sorted(tuple(r) for r in uncompacted.collect()) == sorted(tuple(r) for r in upserted.collect())
     assert merged[(1, 1)] == 3.0  # the late 2.0 is older than the feed's 3.0
     assert merged[(3, 5)] == 1.5
     quarantined = spark.read.parquet(os.path.join(out, "quarantine")).select("line").collect()
