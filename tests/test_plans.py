@@ -58,3 +58,9 @@ def test_no_cartesian_product_anywhere(spark, sf_tiny, name):
 
     text = batch_jobs()[name](spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_ratings_scan_is_pruned_and_filtered(spark, sf_tiny):
+    text = plan_text(genres.genre_top_users(spark, sf_tiny))
+    assert "PushedFilters: [IsNotNull(rating)" in text
+    assert "ReadSchema: struct<user_id:bigint,movie_id:bigint,rating:double>" in text
