@@ -72,3 +72,17 @@ def test_upsert_is_idempotent(spark):
     again = ingest.merge_ratings(merged, ingest.load_rating_lines(spark, tables))
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in merged.collect())
     assert [r.line for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()] == ["oops"]
+
+
+def test_lookup_and_owner_writers(spark):
+    tables = example_tables(spark)
+    out = tempfile.mkdtemp()
+    reports.write_place_locality_lookup(spark, tables, os.path.join(out, "lookup"))
+    from rankflow.sources.text_files import read_lines
+
+    lines = [r.value for r in read_lines(spark, os.path.join(out, "lookup")).orderBy("line_no").collect()]
+    assert lines == ["p1\tSydney", "p2\tSydney", "p3\tSydney", "p4\tPerth", "p5\tPerth"]
+    reports.write_photo_owner_places(spark, tables, os.path.join(out, "owners"))
+    owners = sorted(r.value for r in spark.read.text(os.path.join(out, "owners")).collect())
+    assert "Australia\tSydney\tNULL\tu1" in owners and "Australia\tSydney\tManly\tu4" in owners
+    assert len(owners) == 6
