@@ -37,7 +37,9 @@ def test_report_writers_refuse_an_existing_path(spark):
         reports.write_locality_report(spark, tables, out)
     path = os.path.join(out, "report")
     reports.write_locality_report(spark, tables, path)
-    assert [r.value for r in spark.read.text(path).collect()] == [
+    from rankflow.sources.text_files import read_lines
+
+    assert [r.value for r in read_lines(spark, path).orderBy("line_no").collect()] == [
         "Perth\t2\triver:2\t:1\tsun:1", "Sydney\t2\tbeach:3\tsun:1",
     ]
 
@@ -46,7 +48,9 @@ def test_recommendation_report_is_ordered(spark):
     tables = example_tables(spark)
     path = os.path.join(tempfile.mkdtemp(), "recs")
     reports.write_recommendation_report(spark, tables, path)
-    assert [r.value for r in spark.read.text(path).collect()] == ["3\tGamma, The (2003)\t1.5", "4\tE=mc2 (2004)\t-1.5"]
+    from rankflow.sources.text_files import read_lines
+
+    assert [r.value for r in read_lines(spark, path).orderBy("line_no").collect()] == ["3\tGamma, The (2003)\t1.5", "4\tE=mc2 (2004)\t-1.5"]
 
 
 def test_upsert_is_idempotent(spark):
