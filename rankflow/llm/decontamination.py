@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from rankflow.llm.blocks import LOWER, find_words, mix, slices
 
-REPEATS = 10
+REPEATS = 16
 SAMPLES = 3
 ITEM_BLOCK = 10_000
 # Windows have the size of the largest of these that an item reaches.

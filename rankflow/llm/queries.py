@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankflow.llm import decontamination, line_templates, near_duplicates, quality
+from rankflow.llm import decontamination, line_templates, near_duplicates, packing, quality
 from rankflow.llm.tables import read, written
 
 
@@ -42,3 +44,30 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage of a document that holds a benchmark item, exact or slightly edited."""
     return decontamination.find_items(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def packed_pieces(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """Place of every document's pieces in training sequences of 2048 tokens.
+
+    ``vocabulary`` is a byte-level BPE file, ``byte_bpe_50k.json`` in the
+    folder ``TOKENIZER_DIR`` by default.  ``ids_crc32`` is the checksum of a
+    piece's ids.
+    """
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.token_pieces(docs, vocabulary).select(
+        "doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+    return packing.pack(written(pieces, "packing"))
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into as few training sequences as best-fit decreasing needs."""
+    return packed_pieces(read(spark, data_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    raise NotImplementedError
+
+
+repeated_passages = document_toxicity = byte_balanced_shards = license_scan = document_fingerprints
