@@ -65,7 +65,7 @@ def _templates(line: Column) -> Column:
         return F.when(F.size(path) == 2, F.array(F.xxhash64(path))).otherwise(F.array(F.xxhash64(path), *general))
 
     constant = line.rlike(r"(^|\s)[^*\s]+(\s|$)")
-    return F.when(constant, _bind(_bind(F.split(F.trim(line), " +"), parts), leaves)).otherwise(
+    return F.when(constant, _bind(_bind(F.split(F.trim(line), " "), parts), leaves)).otherwise(
         F.array().cast("array<bigint>")
     )
 
@@ -78,8 +78,9 @@ def recurring_templates(docs: DataFrame, text_col: str = "text", min_spread: int
     document that has the template.
     """
     lines = docs.select(F.array_distinct(_masked_lines(F.col(text_col))).alias("lines"))
-    hashes = F.array_sort(F.transform("lines", lambda line: F.xxhash64(line)))
-    each = lines.select(F.slice(hashes, 1, 2).alias("least"), F.explode("lines").alias("line"))
+    hashes = F.sort_array(F.transform("lines", lambda line: F.xxhash64(line)))
+    least = lines.select("lines", F.slice(hashes, 1, 2).alias("least"))  # below the explode: once for each document
+    each = least.select("least", F.explode("lines").alias("line"))
     others = F.when(F.col("least")[0] != F.xxhash64("line"), F.col("least")[0]).otherwise(F.get("least", F.lit(1)))
     return (
         each.select(others.alias("others"), F.explode(_templates(F.col("line"))).alias("template"))
