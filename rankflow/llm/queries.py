@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankflow.llm import decontamination, line_templates, near_duplicates, packing, quality
+from rankflow.llm import decontamination, fingerprints, licenses, line_templates, near_duplicates, packing, quality, sharding
 from rankflow.llm.tables import read, written
 
 
@@ -67,7 +67,35 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents, held against edited copies and the next document."""
+    return fingerprints.compare_with_edits(read(spark, data_dir, "documents"))
+
+
+def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in eight contiguous shards of nearly equal bytes."""
+    placed = sharding.contiguous_shards(read(spark, data_dir, "documents"), shards=8)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence labels of every document, and the places of the three base phrases."""
+    found = licenses.scan_licenses(read(spark, data_dir, "documents"))
+    starts = F.transform(F.filter("found", lambda n: n["base"]), lambda n: n["start"].cast("long"))
+
+    def labels(notices):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda n: n["label"]))), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size(starts).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(F.filter("found", lambda n: n["base"])).alias("base_labels"), labels(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda n: n["score"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     raise NotImplementedError
 
 
-repeated_passages = document_toxicity = byte_balanced_shards = license_scan = document_fingerprints
+repeated_passages = document_toxicity
