@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankflow.llm import decontamination, fingerprints, licenses, line_templates, near_duplicates, packing, quality, sharding
+from rankflow.llm import decontamination, fingerprints, licenses, line_templates, near_duplicates, packing, quality, sharding, toxicity
 from rankflow.llm.tables import read, written
 
 
@@ -95,7 +95,18 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Toxicity score of every document, learned from three quarters of the labelled ones.
 
+    ``held_out`` marks the quarter of all documents whose labels weren't used.
+    A document counts as toxic from a score of 0.3.
+    """
+    docs = read(spark, data_dir, "documents")
+    labels = read(spark, data_dir, "labels").filter(_fold(4) != 2)
+    network = toxicity.fit(*toxicity.sample(docs, labels))
+    return toxicity.score(docs, network).select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
 
-repeated_passages = document_toxicity
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    raise NotImplementedError
