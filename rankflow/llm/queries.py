@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankflow.llm import decontamination, fingerprints, licenses, line_templates, near_duplicates, packing, quality, sharding, toxicity
+from rankflow.llm import decontamination, fingerprints, licenses, line_templates, near_duplicates, packing, passages, quality, sharding, toxicity
 from rankflow.llm.tables import read, written
 
 
@@ -109,4 +109,5 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Every passage of 50 words or more that another document has as well, small edits included."""
+    return passages.repeated_passages(read(spark, data_dir, "documents"))
