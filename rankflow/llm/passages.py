@@ -56,8 +56,11 @@ def seeds_of(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarr
         hashes[at[(at >= 0) & (at < len(hashes))]] = most
     least = _slide(hashes, SPACING, np.minimum, most)
     kept = _slide(least[::-1], SPACING, np.maximum, np.uint64(0))[::-1] == hashes
-    kept[1:] &= hashes[1:] != hashes[:-1]  # one word said over and over
     at = np.flatnonzero(kept & (hashes != most))
+    # Words said over and over in turn give the same seed again and again; its first stands for all.
+    new = np.ones(len(at), dtype=bool)
+    new[1:] = (hashes[at[1:]] != hashes[at[:-1]]) | (np.diff(at) > SPACING)
+    at = at[new]
     return hashes[at], at
 
 
@@ -160,7 +163,7 @@ def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      min_words: int = 50) -> DataFrame:
+                      min_words: int = 40) -> DataFrame:
     """Passages of at least ``min_words`` words that an earlier document has as well.
 
     Returns ``doc_id, first_word, last_word``, the same for the ``source``
@@ -185,7 +188,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def excerpts(doc: str, at: str, end: str) -> DataFrame:
         sides = chained.select("chain", F.col(doc).alias("doc"), F.col(at).alias("at"), F.col(end).alias("end"))
-        return sides.join(texts, "doc").select(
+        return sides.hint("merge").join(texts, "doc").select(
             "chain", "text", "at", "end"
         ).mapInArrow(_excerpts, "chain long, words binary, lead long")
 

@@ -109,5 +109,5 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every passage of 50 words or more that another document has as well, small edits included."""
+    """Every passage of 40 words or more that another document has as well, small edits included."""
     return passages.repeated_passages(read(spark, data_dir, "documents"))
