@@ -8,8 +8,8 @@ vectors.  One recurrent network reads a window forwards and one backwards,
 attention pools their states, and a logistic output gives the window's score.
 A text's score is that of its worst window, over the whole text.
 
-The model is fitted on a bounded sample of labelled texts: at most 4000 that
-aren't toxic and 2000 that are (``max_examples``; 65,536 texts in all at most).  It is small (some hundred kilobytes) and goes
+The model is fitted on a bounded sample of labelled texts: at most 2400 that
+aren't toxic and 1200 that are (``max_examples``; 65,536 texts in all at most).  It is small (some hundred kilobytes) and goes
 to the tasks with their code.  Scoring is a map without a shuffle.
 
 Null and empty texts, and texts without a word, score 0.  Without examples of
@@ -79,14 +79,18 @@ class Network:
                              f"{way}_state": rng.normal(0, 0.3, (HIDDEN, 3 * HIDDEN))}
         self.weights = {k: v.astype(np.float32) for k, v in self.weights.items()}
 
-    def inputs(self, features: np.ndarray) -> np.ndarray:
-        known = []
+    def known(self, features: np.ndarray) -> list[np.ndarray]:
+        """Log odds of each kind of feature, 0 where there are none."""
+        found = []
         for (keys, odds), own in zip(self.log_odds, features.T):
             at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
-            known.append(np.where(keys[at] == own, odds[at], 0))
+            found.append(np.where(keys[at] == own, odds[at], 0))
+        return found
+
+    def inputs(self, features: np.ndarray) -> np.ndarray:
         vectors = [self.weights[name][(features[:, k] % np.uint64(VECTORS)).astype(np.int64)]
                    for k, name in enumerate(("words", "characters"))]
-        return np.concatenate([np.stack(known, axis=1), *vectors], axis=1).astype(np.float32)
+        return np.concatenate([np.stack(self.known(features), axis=1), *vectors], axis=1).astype(np.float32)
 
     def _read(self, way: str, gates: np.ndarray, there: np.ndarray, kept: list | None) -> np.ndarray:
         """States after each word; ``gates`` has the inputs' share by word and window."""
@@ -208,7 +212,9 @@ def fit(texts: list[str | None], toxic: np.ndarray, passes: int = 8, batch: int
         return None
     network = Network([_log_odds(features[:, k], owner, toxic) for k in range(features.shape[1])])
     at, text = _windows(np.array(first))
-    suspicion = np.concatenate([network.inputs(features)[:, :len(network.log_odds)].sum(axis=1), [0]])
+    suspicion = np.concatenate([
+        *[np.sum(network.known(features[k:k + 100_000]), axis=0) for k in range(0, len(features), 100_000)], [0]
+    ]).astype(np.float32)
     order = np.lexsort((-suspicion[at].max(axis=1), text))
     top = order[np.concatenate(([True], text[order][1:] != text[order][:-1]))]
     others = rng.permutation(np.flatnonzero(toxic[text] == 0))[:len(top)]
@@ -233,7 +239,7 @@ def fit(texts: list[str | None], toxic: np.ndarray, passes: int = 8, batch: int
 
 
 def sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-           label_col: str = "toxic", max_examples: tuple[int, int] = (4000, 2000)) -> tuple[list[str | None], np.ndarray]:
+           label_col: str = "toxic", max_examples: tuple[int, int] = (2400, 1200)) -> tuple[list[str | None], np.ndarray]:
     """Texts and labels of a bounded number of rows of label 0 and of label 1, chosen by a hash of the id."""
     chosen = None
     for value, most in enumerate(max_examples):
