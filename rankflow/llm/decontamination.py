@@ -154,6 +154,10 @@ class ItemIndex:
                 if len(self.distinct[item].difference(passage.tolist())) > slack:
                     continue
                 edits, a, b = best_passage(words, passage)
+                if 0 < edits <= slack:  # the passage may go on beyond the words looked at
+                    low = max(text.first[doc], low + a - slack)
+                    passage = text.hash[low:min(text.first[doc + 1], low + len(words) + 3 * slack)]
+                    edits, a, b = best_passage(words, passage)
                 if edits <= slack and b > a:
                     before = (item, low + b)
                     first = int(low + a - text.first[doc])

@@ -68,7 +68,7 @@ def _with_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     ids = rows.select("doc", F.col("doc").cast("double").alias("_id"))
     runs = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    inner = sorted(set(ids.approxQuantile("_id", [k / runs for k in range(1, runs)], 0.1 / runs)))
+    inner = sorted(set(ids.approxQuantile("_id", [k / runs for k in range(1, runs)], 0.1 / runs))) or [0.0]
     into = Bucketizer(splits=[-math.inf, *inner, math.inf], inputCol="_id", outputCol="run", handleInvalid="keep")
     first = {r["run"]: r["doc"] for r in into.transform(ids).groupBy("run").agg(F.max("doc").alias("doc")).collect()}
     order = sorted((k for k in first if first[k] is not None), reverse=True)
