@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankflow.session import checkpoint_root
+
 
 def top_per_group(
     df: DataFrame,
@@ -35,7 +37,9 @@ def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") ->
     partition) give each partition's starting rank.  ``order`` must be a total
     order, which every ranking here is (ties broken by a unique key).
     """
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    checkpoint_root(df.sparkSession)
+    # Ranges are sampled, so they are written once: computed again, they could cut the rows elsewhere.
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
     numbered = ranged.withColumn("_part", F.spark_partition_id()).withColumn("_id", F.monotonically_increasing_id())
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     offsets = counts.withColumn(

@@ -139,6 +139,8 @@ def fit_biases(ratings: DataFrame, reg: float = 10.0, tolerance: float = 1e-8, m
             if len(changes) == 3 and changes[1] > 0:
                 rate = min(max((changes[2] / changes[1]) ** (1.0 / check_every), 0.0), 0.99)
                 omega = 2.0 / (1.0 + math.sqrt(1.0 - rate))
+    else:
+        raise RuntimeError(f"the bias fit didn't converge to {tolerance} in {max_sweeps} sweeps")
     return _with_global(
         [_rows("user", user.select("user_id", F.col("b_u").alias("bias")), "user_id"),
          _rows("movie", movie.select("movie_id", F.col("b_i").alias("bias")), "movie_id")],

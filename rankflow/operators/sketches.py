@@ -1,7 +1,8 @@
 """Approximate aggregations with stated error bounds.
 
-* Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``), a
-  fixed-size aggregation buffer per group that merges map-side.
+* Distinct counts use Spark's HyperLogLog sketches, which merge map-side.  A
+  small group keeps its few hashes as they are, so its count is exact and its
+  sketch short.
 * Heavy hitters use Misra-Gries summaries: each partition folds its tag
   occurrences into at most ``capacity`` counters, and the per-partition
   summaries are merged (Agarwal et al., "Mergeable Summaries", PODS 2012).
@@ -23,10 +24,10 @@ from pyspark.sql import functions as F
 from rankflow.session import checkpoint_root
 
 
-def approx_distinct_counts(df: DataFrame, keys: list[str], column: str, rsd: float = 0.01,
+def approx_distinct_counts(df: DataFrame, keys: list[str], column: str, precision: int = 14,
                            out: str = "user_count") -> DataFrame:
-    """Estimated distinct ``column`` values per group (relative standard deviation ``rsd``)."""
-    return df.groupBy(*keys).agg(F.approx_count_distinct(column, rsd).alias(out))
+    """Estimated distinct ``column`` values per group, from sketches of up to ``2 ** precision`` cells."""
+    return df.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg(column, precision)).alias(out))
 
 
 def heavy_hitters(items: DataFrame, column: str, support: float = 0.001, error: float = 0.0005) -> DataFrame:

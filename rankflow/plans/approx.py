@@ -13,10 +13,6 @@ from rankflow.operators.places import hierarchy_lookup
 from rankflow.sources.loaders import load_photos, places_with_position
 from rankflow.sources.tables import read_table
 
-# HyperLogLog++ relative standard deviation: 1% keeps every estimate within a
-# few percent of the exact count while the per-group buffer stays ~16 KB.
-DISTINCT_RSD = 0.01
-
 
 def _owners(spark: SparkSession, data_dir: str) -> DataFrame:
     lookup = hierarchy_lookup(places_with_position(spark, data_dir))
@@ -26,12 +22,12 @@ def _owners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_locality_owner_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct photo owners per (country, locality)."""
-    return sketches.approx_distinct_counts(_owners(spark, data_dir), ["country", "locality"], "owner", DISTINCT_RSD)
+    return sketches.approx_distinct_counts(_owners(spark, data_dir), ["country", "locality"], "owner")
 
 
 def approx_country_top_localities(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Per country the ``k`` localities with the highest estimated distinct owner counts."""
-    counts = sketches.approx_distinct_counts(_owners(spark, data_dir), ["country", "locality"], "owner", DISTINCT_RSD)
+    counts = sketches.approx_distinct_counts(_owners(spark, data_dir), ["country", "locality"], "owner")
     ranked = top_per_group(counts, ["country"], [F.desc("user_count"), F.asc("locality")], k, "rank")
     return ranked.select("country", F.col("rank").cast("int").alias("rank"), "locality", "user_count")
 

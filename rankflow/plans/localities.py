@@ -34,12 +34,12 @@ def photo_locality_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def locality_photo_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every locality with its number of ASCII-tagged photos, ranked."""
-    return ops.ranked_localities(ops.locality_photo_counts(_tagged(spark, data_dir)))
+    return ops.ranked_localities(ops.locality_photo_counts(_tagged(spark, data_dir).filter("photo_id != ''")))
 
 
 def top_localities(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
     """The ``n`` localities with the most ASCII-tagged photos."""
-    return ops.top_localities(ops.locality_photo_counts(_tagged(spark, data_dir)), n)
+    return ops.top_localities(ops.locality_photo_counts(_tagged(spark, data_dir).filter("photo_id != ''")), n)
 
 
 def locality_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:

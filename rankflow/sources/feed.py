@@ -22,6 +22,8 @@ INTEGER = r"\A-?[0-9]+\z"
 DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 TYPED_COLUMNS = ["file_name", "line_no", "user_id", "movie_id", "rating", "rated_at"]
+# Epoch seconds of the years 1 to 9999; a time outside them is no time.
+TIMESTAMP_SECONDS = (-62_135_596_800, 253_402_300_799)
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line"]
 
 
@@ -46,7 +48,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         user_id.alias("user_id"),
         movie_id.alias("movie_id"),
         value.alias("rating"),
-        F.timestamp_seconds(seconds).alias("rated_at"),
+        F.timestamp_seconds(F.when(seconds.between(*TIMESTAMP_SECONDS), seconds)).alias("rated_at"),
     )
 
 

@@ -82,10 +82,6 @@ SCHEMAS = {
     "rating_lines": RATING_LINES,
 }
 
-# Tables that grow with the data; the others (gazetteer, catalogue, one
-# person's profile) are dimensions read by few tasks.
-FACT_TABLES = {"photos", "ratings", "rating_lines"}
-
 # Hidden column holding a row's table position: (file path, row index in file).
 POSITION = "_pos"
 
@@ -98,28 +94,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, with_position: boo
     """Scan one input table with its declared schema.
 
     ``with_position`` adds ``_pos``, a struct ordering rows in table order.
-    A fact table's scan is spread over the cluster when it has fewer files
-    than there are cores.
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
     if with_position:
         df = df.withColumn(POSITION, position_of_row())
-    return spread(df) if name in FACT_TABLES else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan made of fewer files than the cluster has cores.
-
-    Parquet splits at row-group boundaries, so a file written as one large row
-    group is read by one task and everything before the first shuffle (tag
-    explosion, place joins, parsing) would run on one core.  A large table of
-    many files already gives every core work and is returned unchanged.  The
-    file count comes from the file listing, without running a job.  Filters
-    and column pruning still reach the scan below the repartition.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < cores:
-        return df.repartition(cores)
     return df
 
 

@@ -107,7 +107,7 @@ def read_movies(spark: SparkSession, path: str, header: bool = False, raw_title:
     Lines with fewer than three fields are dropped.
     """
     body = _body(spark, path, header).filter(~F.col("_skip") & (F.size("f") >= 3))
-    value = F.col("value")
+    value = F.regexp_replace("value", r",+\z", "")  # as the split fields, without empty ones at the end
     if raw_title:
         title = F.array_join(F.slice("f", 2, F.size("f") - 2), ", ")
     else:
