@@ -64,15 +64,3 @@ def collect_ranked(df: DataFrame, keys: Sequence[str], rank_col: str, fields: Se
     """
     entry = F.struct(F.col(rank_col).alias("_r"), *[F.col(f) for f in fields])
     return df.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias(list_col))
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it has at most ``max_rows`` rows.
-
-    For small inputs whose size is not fixed by a parameter (a profile, a
-    lookup): the count is one cheap job, and a larger input is left to the
-    planner, which then shuffles instead of shipping it to every executor.
-    """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df

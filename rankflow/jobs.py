@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankflow.plans import approx, countries, genres, ingest, localities, models, quality, recommend, reports
+from rankflow.plans import approx, countries, genres, ingest, localities, models, quality, recommend, reports, text_inputs
 from rankflow.streaming import photos as photo_streams
 from rankflow.streaming import ratings as rating_streams
 
@@ -21,6 +21,7 @@ JOBS: dict[str, Job] = {
     "locality_tag_counts": localities.locality_tag_counts,
     "top_tags_per_locality": localities.top_tags_per_locality,
     "top_localities_with_tags": localities.top_localities_with_tags,
+    "locality_distinctive_tags": localities.locality_distinctive_tags,
     # Countries, localities and owners
     "place_hierarchy_lookup": countries.place_hierarchy_lookup,
     "photo_owner_places": countries.photo_owner_places,
@@ -35,6 +36,7 @@ JOBS: dict[str, Job] = {
     "country_photo_summary": countries.country_photo_summary,
     "locality_namesakes": countries.locality_namesakes,
     "unresolved_photo_places": countries.unresolved_photo_places,
+    "locality_moves": countries.locality_moves,
     # Genres, raters and movies
     "movie_genres": genres.movie_genres,
     "user_average_rating": genres.user_average_rating,
@@ -91,6 +93,14 @@ JOBS: dict[str, Job] = {
     "stream_ratings_upsert": rating_streams.stream_ratings_upsert,
 }
 
+# Jobs that also run on a folder of raw text exports.
+TEXT_JOBS: dict[str, Job] = {
+    "top_localities_with_tags": text_inputs.top_localities_with_tags,
+    "country_top_localities": text_inputs.country_top_localities,
+    "genre_top_users": text_inputs.genre_top_users,
+    "recommend_top_movies": text_inputs.recommend_top_movies,
+}
+
 # Jobs whose result is published as text lines or tab-separated text.
 WRITERS: dict[str, Callable[[SparkSession, str, str], None]] = {
     "top_localities_with_tags": reports.write_locality_report,

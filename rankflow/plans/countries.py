@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankflow.operators import countries as ops
+from rankflow.operators import moves
 from rankflow.operators.photos import attach_places, explode_ascii_tags, nonempty_owner
 from rankflow.operators.places import hierarchy_lookup, with_hierarchy
 from rankflow.functions.ranking import top_per_group
@@ -128,3 +129,11 @@ def unresolved_photo_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return unresolved.join(known, "place_id", "left").select(
         "place_id", "photo_rows", F.coalesce("known", F.lit(False)).alias("known")
     )
+
+
+def locality_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves from one locality to the next, from each owner's photos in the order taken."""
+    photos = read_table(spark, data_dir, "photos", with_position=True).select(
+        "_pos", "photo_id", "owner", "date_taken", "place_id"
+    )
+    return moves.locality_moves(attach_places(photos, _hierarchy(spark, data_dir)))

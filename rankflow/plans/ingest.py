@@ -85,8 +85,8 @@ def write_ratings_upsert(spark: SparkSession, data_dir: str, out_dir: str) -> No
 
 
 def incremental_rating_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None,
-                              files_per_batch: int = 1) -> DataFrame:
-    """Ingest the feed file by file into a restartable append-only store and return its rows.
+                              files_per_batch: int | None = None) -> DataFrame:
+    """Ingest the waiting feed files into a restartable append-only store and return its rows.
 
     With an existing ``store_dir`` only files not yet committed there are
     processed.

@@ -57,3 +57,8 @@ def top_localities_with_tags(spark: SparkSession, data_dir: str, n: int = 50, k:
     """The ``n`` busiest localities by ASCII-tagged photos, each with its ``k`` commonest tags."""
     lookup = locality_lookup(places_with_position(spark, data_dir))
     return ops.top_localities_with_tags(ops.located_photos(load_photos(spark, data_dir), lookup), n, k)
+
+
+def locality_distinctive_tags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` tags that set each locality apart: used often there but in few other localities."""
+    return ops.distinctive_tags(ops.locality_tag_counts(_tagged(spark, data_dir)), k)

@@ -42,14 +42,13 @@ def write_tsv(df: DataFrame, path: str, null_text: str = NULL_TEXT, mode: str =
     df.select(tsv_line(df.columns, null_text).alias("value")).write.mode(mode).text(path)
 
 
-def read_lines(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text lines with ``line_no``, their 1-based position in file order.
 
     Files are ordered by path.  Within a file, a split's lines are contiguous
     and in order inside one task, so (file, split start, generated id) orders
     every line; per-split counts then give dense positions without sorting
-    the lines themselves.  ``with_file`` adds ``file`` and ``file_line_no``,
-    the position within the file.
+    the lines themselves.
     """
     raw = spark.read.text(path).select(
         "value",
@@ -65,15 +64,22 @@ def read_lines(spark: SparkSession, path: str, with_file: bool = False) -> DataF
             F.lit(0),
         ),
     ).select("_file", "_block", "_offset", "_first")
-    numbered = raw.join(offsets, ["_file", "_block"]).select(
-        (F.col("_offset") + F.col("_id") - F.col("_first") + 1).alias("line_no"), "value", "_file"
+    return raw.join(offsets, ["_file", "_block"]).select(
+        (F.col("_offset") + F.col("_id") - F.col("_first") + 1).alias("line_no"), "value"
     )
-    if not with_file:
-        return numbered.drop("_file")
-    starts = numbered.groupBy("_file").agg(F.min("line_no").alias("_start"))
-    return numbered.join(starts, "_file").select(
-        "line_no", "value", F.col("_file").alias("file"), (F.col("line_no") - F.col("_start") + 1).alias("file_line_no")
+
+
+def read_place_locality_lookup(spark: SparkSession, path: str) -> DataFrame:
+    """``place_id, locality`` of a saved two-column lookup; the last line of a repeated place id wins.
+
+    All text stays as written: a locality called ``NULL`` is a name.
+    """
+    fields = F.split(F.col("value"), "\t", 2)
+    lines = spark.read.text(path).select(
+        F.get(fields, 0).alias("place_id"), F.get(fields, 1).alias("locality"),
+        F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()).alias("_at"),
     )
+    return lines.groupBy("place_id").agg(F.max_by("locality", "_at").alias("locality"))
 
 
 def read_place_lookup(spark: SparkSession, path: str) -> DataFrame:
