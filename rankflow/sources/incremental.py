@@ -2,15 +2,15 @@
 
 Layout of a store folder::
 
+    batches/batch_id=K/      the file names that batch K takes, written first
     ratings/batch_id=K/      typed rows of batch K
     quarantine/batch_id=K/   malformed lines of batch K
     commits/batch_id=K/      the file names batch K covered, written last
 
 A batch is visible only once its commit folder exists.  After a stop, the
-next run starts at the first file without a commit, reuses the next batch
-number, and replaces any half-written data folders of that number, so no
-line is ever stored twice and none is skipped.  Only file names (one row per
-feed file) are brought to the driver to plan the batches.
+next run takes the files without a commit, reuses the next batch number, and
+replaces any half-written data folders of that number, so no line is ever
+stored twice and none is skipped.
 """
 
 from __future__ import annotations
@@ -43,36 +43,34 @@ def committed_files(spark: SparkSession, store_dir: str) -> DataFrame:
     return _read(spark, os.path.join(store_dir, "commits"), COMMIT_SCHEMA)
 
 
-def ingest_feed_files(spark: SparkSession, lines: DataFrame, store_dir: str, files_per_batch: int = 1,
+def ingest_feed_files(spark: SparkSession, lines: DataFrame, store_dir: str, files_per_batch: int | None = None,
                       max_batches: int | None = None) -> int:
-    """Process uncommitted feed files in file-name order; return the number of batches run.
+    """Process all uncommitted feed files; return the number of batches run.
 
-    ``max_batches`` stops early (as an interrupted run would); calling again
-    resumes where the last committed batch ended.
+    One batch takes them all unless ``files_per_batch`` bounds it, in file-name
+    order.  ``max_batches`` stops early (as an interrupted run would); calling
+    again resumes after the last committed batch.
     """
-    commits = committed_files(spark, store_dir)
-    done = commits.agg(F.max("batch_id")).first()[0]
-    next_batch = 0 if done is None else int(done) + 1
-    pending = [
-        r[0] for r in lines.select("file_name").distinct().join(commits, "file_name", "left_anti")
-        .orderBy("file_name").collect()
-    ]
     runs = 0
-    for start in range(0, len(pending), files_per_batch):
-        if max_batches is not None and runs >= max_batches:
+    while max_batches is None or runs < max_batches:
+        commits = committed_files(spark, store_dir)
+        done = commits.agg(F.max("batch_id")).first()[0]
+        part = f"batch_id={0 if done is None else int(done) + 1}"
+        pending = lines.select("file_name").distinct().join(commits, "file_name", "left_anti")
+        if files_per_batch:
+            pending = pending.orderBy("file_name").limit(files_per_batch)
+        names = os.path.join(store_dir, "batches", part)
+        pending.write.mode("overwrite").parquet(names)
+        taken = spark.read.schema(COMMIT_SCHEMA).parquet(names)
+        if taken.isEmpty():
             break
-        chunk = pending[start:start + files_per_batch]
-        batch = next_batch + runs
-        part = f"batch_id={batch}"
-        classified = feed.classify_lines(lines.filter(F.col("file_name").isin(chunk))).persist()
+        classified = feed.classify_lines(lines.join(taken, "file_name", "left_semi")).persist()
         try:
             feed.valid_ratings(classified).write.mode("overwrite").parquet(os.path.join(store_dir, "ratings", part))
             feed.quarantine(classified).write.mode("overwrite").parquet(os.path.join(store_dir, "quarantine", part))
         finally:
             classified.unpersist()
-        spark.createDataFrame([(f,) for f in chunk], COMMIT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            os.path.join(store_dir, "commits", part)
-        )
+        taken.write.mode("overwrite").parquet(os.path.join(store_dir, "commits", part))
         runs += 1
     return runs
 

@@ -16,10 +16,10 @@ from rankflow.sources.tables import read_table
 from rankflow.streaming.common import (
     BATCH_COLUMN,
     batch_folder,
+    latest_snapshot,
     output_dir,
     read_batches,
     run_until_caught_up,
-    snapshot_writer,
     stream_table,
     write_batch,
 )
@@ -29,7 +29,7 @@ QUARANTINE_SCHEMA = "file_name string, line_no bigint, line string"
 
 
 def stream_genre_top_users(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           source_dir: str | None = None, k: int = 5) -> DataFrame:
+                           source_dir: str | None = None, k: int = 5, max_files: int | None = None) -> DataFrame:
     """Maintain each genre's ``k`` most active raters while ratings arrive.
 
     One streaming aggregation keeps, per (genre, user) and per user overall,
@@ -37,7 +37,7 @@ def stream_genre_top_users(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     out = output_dir(spark, "stream-genre-top-users", out_dir)
     genres = movie_genres(load_movies(spark, data_dir))
-    ratings = stream_table(spark, data_dir, "ratings", source_dir).filter(F.col("rating").isNotNull())
+    ratings = stream_table(spark, data_dir, "ratings", source_dir, max_files).filter(F.col("rating").isNotNull())
     per_genre = ratings.select("user_id", "movie_id", "rating").join(genres, "movie_id").select(
         F.lit(False).alias("overall"), "genre", "user_id", "rating"
     )
@@ -48,6 +48,7 @@ def stream_genre_top_users(spark: SparkSession, data_dir: str, out_dir: str | No
     result = os.path.join(out, "result")
 
     def publish(snapshot: DataFrame, batch_id: int) -> None:
+        snapshot.persist()
         stats = snapshot.filter(~F.col("overall")).select(
             "genre", "user_id", F.col("n").alias("rating_count"), (F.col("total") / F.col("n")).alias("genre_avg")
         )
@@ -55,16 +56,18 @@ def stream_genre_top_users(spark: SparkSession, data_dir: str, out_dir: str | No
             "user_id", (F.col("total") / F.col("n")).alias("overall_avg")
         )
         top = top_per_group(stats, ["genre"], [F.desc("rating_count"), F.asc("user_id")], k, "rank")
-        top.join(overall, "user_id").select(
+        leaders = top.join(overall, "user_id").select(
             "genre", F.col("rank").cast("int").alias("rank"), "user_id", "rating_count", "genre_avg", "overall_avg"
-        ).write.mode("overwrite").parquet(result)
+        )
+        write_batch(leaders, result, batch_id)
+        snapshot.unpersist()
 
     run_until_caught_up(sums.writeStream.outputMode("complete").foreachBatch(publish), out)
-    return spark.read.parquet(result)
+    return latest_snapshot(spark, result)
 
 
 def stream_rating_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                              source_dir: str | None = None) -> DataFrame:
+                              source_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Parse feed lines continuously; typed rows and quarantined lines land exactly once.
 
     Each micro-batch writes its typed rows and malformed lines to its own
@@ -72,7 +75,7 @@ def stream_rating_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str |
     input files are done.
     """
     out = output_dir(spark, "stream-rating-feed", out_dir)
-    lines = stream_table(spark, data_dir, "rating_lines", source_dir)
+    lines = stream_table(spark, data_dir, "rating_lines", source_dir, max_files)
     typed_path, quarantine_path = os.path.join(out, "ratings"), os.path.join(out, "quarantine")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -88,7 +91,8 @@ def stream_rating_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def stream_ratings_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          source_dir: str | None = None, compact_every: int | None = 10) -> DataFrame:
+                          source_dir: str | None = None, compact_every: int | None = 10,
+                          max_files: int | None = None) -> DataFrame:
     """Continuously merge arriving feed ratings into the ratings table.
 
     Valid timed feed rows are appended to a change log, one folder per
@@ -101,7 +105,7 @@ def stream_ratings_upsert(spark: SparkSession, data_dir: str, out_dir: str | Non
     half-written base and the log they replay stays short.
     """
     out = output_dir(spark, "stream-ratings-upsert", out_dir)
-    lines = stream_table(spark, data_dir, "rating_lines", source_dir)
+    lines = stream_table(spark, data_dir, "rating_lines", source_dir, max_files)
     log_path, quarantine_path = os.path.join(out, "changes"), os.path.join(out, "quarantine")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -143,7 +147,12 @@ def current_ratings(spark: SparkSession, data_dir: str, out_dir: str, upto: int
 
 
 def compact_ratings(spark: SparkSession, data_dir: str, out_dir: str, batch_id: int) -> None:
-    """Write the table as of ``batch_id`` as a base version, then commit it with a marker."""
+    """Write the table as of ``batch_id`` as a base version, then commit it with a marker.
+
+    A committed version stays as it is when its batch is replayed.
+    """
+    if _latest_base(spark, out_dir, upto=batch_id) == batch_id:
+        return
     merged = current_ratings(spark, data_dir, out_dir, upto=batch_id)
     write_batch(merged, os.path.join(out_dir, "base"), batch_id)
     write_batch(spark.createDataFrame([(batch_id,)], "version long"), os.path.join(out_dir, "base_commits"), batch_id)

@@ -63,6 +63,29 @@ def test_dedup_keeps_first_row_across_batches(spark):
     assert got == {"1": "first", "2": "new"}
 
 
+def test_dedup_keeps_table_order_when_an_earlier_file_arrives_last(spark):
+    tables = example_tables(spark)
+    landing, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    land(spark, landing, "part-2", [photo("1", "u1", "edited later", "p1"), photo("2", "u2", "only", "p1")], PHOTOS)
+    photo_streams.stream_photo_dedup(spark, tables, out, landing)
+    land(spark, landing, "part-1", [photo("1", "u1", "as first typed", "p1")], PHOTOS)
+    got = {r.photo_id: r.tags for r in photo_streams.stream_photo_dedup(spark, tables, out, landing).collect()}
+    assert got == {"1": "as first typed", "2": "only"}
+
+
+def test_replayed_compaction_leaves_the_committed_version(spark):
+    tables = example_tables(spark)
+    landing, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    # A feed line made up for the test.
+    land(spark, landing, "a", [("f1.csv", 1, "1,1,3.0,1600000000")], RATING_LINES)
+    before = sorted_rows(rating_streams.stream_ratings_upsert(spark, tables, out, landing, compact_every=1))
+    base = os.path.join(out, "base", "batch_id=0")
+    files = sorted(os.listdir(base))
+    rating_streams.compact_ratings(spark, tables, out, 0)
+    assert sorted(os.listdir(base)) == files
+    assert sorted_rows(rating_streams.current_ratings(spark, tables, out)) == before
+
+
 def test_hourly_uploads_count_late_rows_and_watermark_drops_them(spark):
     tables = example_tables(spark)
     landing, out, out_wm = tempfile.mkdtemp(), tempfile.mkdtemp(), tempfile.mkdtemp()
@@ -77,7 +100,7 @@ def test_hourly_uploads_count_late_rows_and_watermark_drops_them(spark):
     got = photo_streams.stream_hourly_uploads(spark, tables, out, landing)
     counts = {(r.locality, r.window_start): r.photo_rows for r in got.collect()}
     assert counts[("Sydney", H)] == 2
-    got_wm = photo_streams.stream_hourly_uploads_watermarked(spark, tables, out_wm, landing)
+    got_wm = photo_streams.stream_hourly_uploads_watermarked(spark, tables, out_wm, landing, max_files=1)
     assert {(r.locality, r.window_start): r.photo_rows for r in got_wm.collect()}.get(("Sydney", H)) == 1
 
 
@@ -117,8 +140,8 @@ def test_incremental_ingest_resumes_without_duplicates(spark, sf_small):
     lines = read_table(spark, sf_small, "rating_lines")
     # Split the single feed file into several files so the store sees several batches.
     split = lines.withColumn("file_name", F.concat("file_name", F.lit("#"), (F.col("line_no") % 3).cast("string")))
-    assert ingest_feed_files(spark, split, store, max_batches=1) == 1
-    assert ingest_feed_files(spark, split, store) == 2
+    assert ingest_feed_files(spark, split, store, files_per_batch=1, max_batches=1) == 1
+    assert ingest_feed_files(spark, split, store) == 1
     assert ingest_feed_files(spark, split, store) == 0
     got = read_store(spark, store)
     assert got.count() == got.select("file_name", "line_no").distinct().count()
