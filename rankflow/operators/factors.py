@@ -8,11 +8,13 @@ contributes its latest rating, so re-ratings do not count twice.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankflow.session import checkpoint_root
+from rankflow.functions.ranking import rank_all, rank_small
 
 RANK = 10
 MAX_ITER = 10
@@ -29,35 +31,45 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
+class FactorModel(NamedTuple):
+    """A fitted model, with the numbers under which it knows the user and movie ids."""
+
+    als: ALSModel
+    users: DataFrame
+    movies: DataFrame
+
+
 def train_als(ratings: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER, reg: float = REG,
-              seed: int = SEED) -> ALSModel:
-    """Fit an explicit-feedback ALS model; ids must fit in 32-bit integers."""
-    checkpoint_root(ratings.sparkSession)
-    data = latest_ratings(ratings).select(
-        F.col("user_id").cast("int").alias("user_id"), F.col("movie_id").cast("int").alias("movie_id"), "rating"
-    )
+              seed: int = SEED) -> FactorModel:
+    """Fit an explicit-feedback ALS model.
+
+    MLlib takes 32-bit ids only, so users and movies are numbered first.
+    """
+    latest = latest_ratings(ratings)
+    users = rank_all(latest.select("user_id").distinct(), [F.asc("user_id")], "user_no")
+    movies = rank_all(latest.select("movie_id").distinct(), [F.asc("movie_id")], "movie_no")
+    data = latest.join(users, "user_id").join(movies, "movie_id").select("user_no", "movie_no", "rating")
     als = ALS(
-        rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="user_id", itemCol="movie_id",
+        rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="user_no", itemCol="movie_no",
         ratingCol="rating", coldStartStrategy="drop", nonnegative=False, checkpointInterval=5,
     )
-    return als.fit(data)
+    return FactorModel(als.fit(data), users, movies)
 
 
-def factor_table(model: ALSModel) -> DataFrame:
+def factor_table(model: FactorModel) -> DataFrame:
     """``kind, id, factors`` for every user and movie the model learned."""
-    users = model.userFactors.select(F.lit("user").alias("kind"), F.col("id").cast("bigint").alias("id"), "features")
-    movies = model.itemFactors.select(F.lit("movie").alias("kind"), F.col("id").cast("bigint").alias("id"), "features")
-    return users.unionByName(movies).withColumnRenamed("features", "factors")
+    users = model.als.userFactors.join(model.users, F.col("id") == F.col("user_no")).select(
+        F.lit("user").alias("kind"), F.col("user_id").alias("id"), F.col("features").alias("factors"))
+    movies = model.als.itemFactors.join(model.movies, F.col("id") == F.col("movie_no")).select(
+        F.lit("movie").alias("kind"), F.col("movie_id").alias("id"), F.col("features").alias("factors"))
+    return users.unionByName(movies)
 
 
-def recommend_unseen(model: ALSModel, user_id: int, seen: DataFrame, movies: DataFrame, n: int = 50) -> DataFrame:
+def recommend_unseen(model: FactorModel, user_id: int, seen: DataFrame, movies: DataFrame, n: int = 50) -> DataFrame:
     """The ``n`` catalogued movies ``user_id`` has not rated with the highest predicted rating."""
     candidates = movies.select("movie_id", "title").join(seen.select("movie_id"), "movie_id", "left_anti")
-    scored = model.transform(
-        candidates.select(F.lit(user_id).cast("int").alias("user_id"), F.col("movie_id").cast("int").alias("movie_id"),
-                          "title")
-    )
-    ranked = scored.select(F.col("movie_id").cast("bigint").alias("movie_id"), "title",
-                           F.col("prediction").cast("double").alias("score"))
-    top = ranked.orderBy(F.desc("score"), F.asc("movie_id")).limit(n)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("score"), F.asc("movie_id"))).cast("int"))
+    user = model.users.filter(F.col("user_id") == user_id).select("user_no").scalar()
+    scored = model.als.transform(candidates.join(model.movies, "movie_id").withColumn("user_no", user))
+    ranked = scored.select("movie_id", "title", F.col("prediction").cast("double").alias("score"))
+    best_first = [F.desc("score"), F.asc("movie_id")]
+    return rank_small(ranked.orderBy(*best_first).limit(n), best_first)

@@ -128,11 +128,20 @@ def test_als_beats_the_global_mean_on_held_out_ratings(spark, sf_small):
     train = data.filter(~F.col("_held_out")).withColumn("rated_at", F.lit(None).cast("timestamp"))
     test = data.filter(F.col("_held_out"))
     model = train_als(train.select("user_id", "movie_id", "rating", "rated_at"))
-    scored = model.transform(test.select(F.col("user_id").cast("int").alias("user_id"),
-                                         F.col("movie_id").cast("int").alias("movie_id"), "rating"))
+    scored = model.als.transform(test.join(model.users, "user_id").join(model.movies, "movie_id"))
     mean = train.agg(F.avg("rating")).first()[0]
     rmse, base = scored.agg(
         F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2)),
         F.sqrt(F.avg((F.lit(mean) - F.col("rating")) ** 2)),
     ).first()
     assert rmse < base
+
+
+def test_als_takes_ids_beyond_32_bits(spark):
+    from rankflow.operators.factors import factor_table, train_als
+
+    far = 3_000_000_000
+    rows = [(far + u, far + m, float(1 + (u + m) % 5), None) for u in range(4) for m in range(3)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, rated_at timestamp")
+    learned = {(r.kind, r.id) for r in factor_table(train_als(ratings, rank=2, max_iter=2)).collect()}
+    assert learned == {("user", far + u) for u in range(4)} | {("movie", far + m) for m in range(3)}
