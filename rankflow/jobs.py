@@ -55,6 +55,7 @@ JOBS: dict[str, Job] = {
     "recommend_top_movies_skip_undefined": recommend.recommend_top_movies_skip_undefined,
     "similar_movies": recommend.similar_movies,
     "recommend_for_all_users": recommend.recommend_for_all_users,
+    "recommender_holdout_error": recommend.recommender_holdout_error,
     # Reports and read-back
     "locality_report_lines": reports.locality_report_lines,
     "country_report_lines": reports.country_report_lines,
