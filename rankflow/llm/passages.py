@@ -6,12 +6,11 @@
 2. **Matches.**  Each occurrence of a seed is matched with its first one (least
    document id, then position) only, so that a passage in n documents gives n
    matches for each of its seeds, and never all pairs.
-3. **Chains.**  Matches between two documents are chained in order on both
-   sides.  A chain gains by each seed and pays for the words between seeds; a
-   Fenwick tree of prefix maxima finds the best chain to extend.
+3. **Chains.**  Matches between two documents that stand near each other, in
+   order on both sides, form a chain.  A single match is a chain as well.
 4. **Alignment.**  The words around each chain are aligned outwards from its
-   first seed, across edits of up to ``EDIT`` words, which gives the passage's
-   ends and its edits.
+   seeds, across edits of up to ``EDIT`` words, which gives the passages' ends
+   and their edits.  The aligned length alone decides.
 
 Words are runs of characters other than ASCII white space, with A-Z in lower
 case.  Null and empty texts have no passages, and repetition within a document
@@ -33,10 +32,13 @@ from rankflow.llm.tables import written
 
 SEED = 8
 SPACING = 16
-GAP_COST = 0.1
 EDIT = 8
 MARGIN = 64
 
+# Order in which edits of x and y words are tried: the shortest first.
+_RANK = np.array([[2 * (EDIT + 1) * max(x, y) + (x - y if x >= y else 2 * y - x) for y in range(EDIT + 1)]
+                  for x in range(EDIT + 1)])
+
 
 def _slide(values: np.ndarray, size: int, best: np.ufunc, outside: np.uint64) -> np.ndarray:
     """Best of each value and the ``size - 1`` after it."""
@@ -64,33 +66,29 @@ def seeds_of(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return hashes[at], at
 
 
-def chains(at: np.ndarray, source_at: np.ndarray) -> Iterator[tuple[int, int]]:
-    """``(first match, last match)`` of the best chain from each start; matches are sorted by ``at``."""
-    rank = np.unique(source_at, return_inverse=True)[1] + 1
-    n = len(at)
-    tree = [(-np.inf, -1)] * (n + 1)  # prefix maxima by position in the source
-    ends: dict[int, tuple[float, int]] = {}
-    start = list(range(n))
-    for k, (a, b, r) in enumerate(zip(at.tolist(), source_at.tolist(), rank.tolist())):
-        along = GAP_COST * (a + b)
-        best, before, i = -np.inf, -1, r - 1
-        while i > 0:
-            if tree[i][0] > best:
-                best, before = tree[i]
-            i -= i & -i
-        score = 1.0
-        if best - along > 0:
-            score += best - along
-            start[k] = start[before]
-        if score > ends.get(start[k], (0.0, 0))[0]:
-            ends[start[k]] = (score, k)
-        reach, i = score + along + 2 * GAP_COST * SEED, r  # a seed's own words aren't a gap
-        while i <= n:
-            if reach > tree[i][0]:
-                tree[i] = (reach, k)
-            i += i & -i
-    for first, (_, last) in ends.items():
-        yield first, last
+def chains(at: np.ndarray, source_at: np.ndarray) -> list[list[tuple[int, int]]]:
+    """Matches ``(at, source_at)`` in chains; they come sorted by ``at``.
+
+    A match joins the chain nearest to its diagonal.  The words that are read
+    around two chains on one diagonal don't overlap.
+    """
+    done: list[list[tuple[int, int]]] = []
+    near: list[list[tuple[int, int]]] = []
+    for a, b in zip(at.tolist(), source_at.tolist()):
+        if near and a - near[0][-1][0] > 2 * MARGIN:
+            done += [chain for chain in near if a - chain[-1][0] > 2 * MARGIN]
+            near = [chain for chain in near if a - chain[-1][0] <= 2 * MARGIN]
+        best, shift = None, MARGIN + 1
+        for chain in near:
+            before, source_before = chain[-1]
+            apart = abs((a - before) - (b - source_before))
+            if apart < shift and b >= source_before and a - before <= 2 * MARGIN:
+                best, shift = chain, apart
+        if best is None:
+            near.append([(a, b)])
+        elif best[-1] != (a, b):
+            best.append((a, b))
+    return done + near
 
 
 def align(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
@@ -101,16 +99,27 @@ def align(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
         differ = a[i:i + n] != b[j:j + n]
         same = int(np.argmax(differ)) if differ.any() else n
         i, j = i + same, j + same
-        for size in range(1, EDIT + 1):
-            # The shortest edit after which three words agree again.
-            skip = next(((x, y) for x in range(size, -1, -1) for y in ([size] if x < size else range(size, -1, -1))
-                         if i + x + 3 <= len(a) and j + y + 3 <= len(b)
-                         and np.array_equal(a[i + x:i + x + 3], b[j + y:j + y + 3])), None)
-            if skip:
-                break
-        else:
+        # The shortest edit after which three words agree again.
+        equal = a[i:i + EDIT + 3, None] == b[None, j:j + EDIT + 3]
+        x, y = np.nonzero(equal[:-2, :-2] & equal[1:-1, 1:-1] & equal[2:, 2:])
+        if not len(x):
             return i, j, edits
-        i, j, edits = i + skip[0], j + skip[1], edits + size
+        k = np.argmin(_RANK[x, y])
+        i, j, edits = i + int(x[k]), j + int(y[k]), edits + int(max(x[k], y[k]))
+
+
+def common_passages(a: np.ndarray, b: np.ndarray, seeds: list[tuple[int, int]]) -> list[tuple[int, int, int, int, int]]:
+    """``(start, end, start in b, end in b, edits)`` of the passages around each seed."""
+    found: list[tuple[int, int, int, int, int]] = []
+    for i, j in seeds:
+        if any(f[0] <= i < f[1] and f[2] <= j < f[3] for f in found):
+            continue
+        after, source_after, edits = align(a[i:], b[j:])
+        before, source_before, more = align(a[:i][::-1], b[:j][::-1])
+        new = (i - before, i + after, j - source_before, j + source_after, edits + more)
+        found = [f for f in found if not (new[0] <= f[0] and f[1] <= new[1] and new[2] <= f[2] and f[3] <= new[3])]
+        found.append(new)
+    return found
 
 
 def _seeds(texts: DataFrame) -> DataFrame:
@@ -129,20 +138,24 @@ def _seeds(texts: DataFrame) -> DataFrame:
 
 
 def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc", "source", "at", "source_at", "end", "source_end"]
+    names = ["doc", "source", "at", "source_at", "end", "source_end", "seeds", "source_seeds"]
+    types = [pa.int64()] * 6 + [pa.list_(pa.int32())] * 2
     rows = []
+
+    def batch() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), types)], names)
+
     for table in groups(batches, "pair"):
-        if len(table) < 2:
-            continue
-        doc, source, at, source_at = (table.column(c).to_numpy() for c in names[:4])
-        for a, b in chains(at, source_at):
-            if b > a:
-                rows.append((doc[0], source[0], at[a], source_at[a], at[b] + SEED, source_at[b] + SEED))
+        doc, source = table.column("doc")[0].as_py(), table.column("source")[0].as_py()
+        for chain in chains(table.column("at").to_numpy(), table.column("source_at").to_numpy()):
+            (a, b), (end, source_end) = chain[0], chain[-1]
+            rows.append((doc, source, a, b, end + SEED, source_end + SEED,
+                         [x - a for x, _ in chain], [y - b for _, y in chain]))
         if len(rows) > 10_000:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
+            yield batch()
             rows = []
     if rows:
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
+        yield batch()
 
 
 def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,6 +184,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     seeds = written(_seeds(texts), "passages")
+
     sources = (
         seeds.groupBy("seed").agg(F.min(F.struct("doc", "at")).alias("first"), F.max("doc").alias("last"))
         .filter("last > first.doc").select("seed", "first")
@@ -179,11 +193,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.xxhash64("doc", "first.doc").alias("pair"), "doc", F.col("first.doc").alias("source"),
         F.col("at").cast("long"), F.col("first.at").cast("long").alias("source_at"),
     ).repartition("pair").sortWithinPartitions("pair", "at", "source_at")
-    schema = "doc long, source long, at long, source_at long, end long, source_end long"
-    long_enough = f"end - at >= {min_words // 2}"
+    schema = ("doc long, source long, at long, source_at long, end long, source_end long, "
+              "seeds array<int>, source_seeds array<int>")
     chained = written(
-        matches.mapInArrow(_chained, schema).filter(long_enough)
-        .withColumn("chain", F.xxhash64("doc", "source", "at", "source_at")), "passages",
+        matches.mapInArrow(_chained, schema).withColumn("chain", F.xxhash64("doc", "source", "at", "source_at")), "passages",
     )
 
     def excerpts(doc: str, at: str, end: str) -> DataFrame:
@@ -199,11 +212,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             for r in batch.to_pylist():
                 a, b = np.frombuffer(r["words"], "<u4"), np.frombuffer(r["source_words"], "<u4")
                 i, j = r["lead"], r["source_lead"]
-                after, source_after, edits = align(a[i:], b[j:])
-                before, source_before, more = align(a[:i][::-1], b[:j][::-1])
-                if after + before >= min_words:
-                    rows.append((r["doc"], r["at"] - before, r["at"] + after - 1, r["source"],
-                                 r["source_at"] - source_before, r["source_at"] + source_after - 1, edits + more))
+                seeds = [(i + x, j + y) for x, y in zip(r["seeds"], r["source_seeds"])]
+                low, source_low = r["at"] - i, r["source_at"] - j
+                rows += [(r["doc"], low + start, low + end - 1, r["source"], source_low + source_start,
+                          source_low + source_end - 1, edits)
+                         for start, end, source_start, source_end, edits in common_passages(a, b, seeds)
+                         if end - start >= min_words]
             columns = zip(*rows) if rows else [()] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
@@ -211,7 +225,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     other = excerpts("source", "source_at", "source_end").select(
         "chain", F.col("words").alias("source_words"), F.col("lead").alias("source_lead")
     )
-    found = chained.select("chain", "doc", "source", "at", "source_at").join(own, "chain").join(other, "chain")
+    found = chained.drop("end", "source_end").join(own, "chain").join(other, "chain")
     return found.drop("chain").mapInArrow(
         aligned, "doc_id long, first_word long, last_word long, source_id long, source_first_word long, "
                  "source_last_word long, edits long",

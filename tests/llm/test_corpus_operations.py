@@ -173,6 +173,20 @@ def test_repeated_passages(spark):
     assert [tuple(r) for r in found] == [(2, 70, 150, 1, 30, 109, 1)]
 
 
+@pytest.mark.parametrize("edits, least", [(0, 1.0), (0.05, 0.9)])
+def test_short_repeated_passages_are_found(spark, edits, least):
+    rng = random.Random(11)
+    rows = []
+    for k in range(400):
+        shared = prose(rng, 40 + k % 41 + 10 * (edits > 0)).split()
+        copy = [prose(rng, 1) if rng.random() < edits and 3 <= n < len(shared) - 3 else word for n, word in enumerate(shared)]
+        rows += [(k, f"{prose(rng, 30)} {' '.join(shared)} {prose(rng, 50)}"),
+                 (1000 + k, f"{prose(rng, 70)} {' '.join(copy)} {prose(rng, 20)}")]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id - 1000, r.source_id) for r in found} <= {(k, k) for k in range(400)}
+    assert len({r.doc_id for r in found}) >= least * 400
+
+
 def test_license_notices(spark):
     rows = [(1, "Released UNDER the MIT-license, and under the mit license."), (2, None), (3, "mit cc by nc"), (4, "under the MIT"),
             (5, "Licensed under the GNU General Public License, version 3.")]
