@@ -5,7 +5,10 @@
    ``SEED + SPACING - 1`` words in a row share a seed there.
 2. **Matches.**  Each occurrence of a seed is matched with its first one (least
    document id, then position) only, so that a passage in n documents gives n
-   matches for each of its seeds, and never all pairs.
+   matches for each of its seeds, and never all pairs.  Parts of a passage may
+   stand in other, earlier documents, which then take its seeds.  So runs of
+   two and of four neighbouring seeds that recur are matched too, each with its
+   own first occurrence: documents that share the longer run still meet.
 3. **Chains.**  Matches between two documents that stand near each other, in
    order on both sides, form a chain.  A single match is a chain as well.
 4. **Alignment.**  The words around each chain are aligned outwards from its
@@ -24,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankflow.llm.blocks import LOWER, find_words, groups, shingle_hashes, slices
@@ -32,6 +35,7 @@ from rankflow.llm.tables import written
 
 SEED = 8
 SPACING = 16
+RUNS = (2, 4)
 EDIT = 8
 MARGIN = 64
 
@@ -185,11 +189,21 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     seeds = written(_seeds(texts), "passages")
 
-    sources = (
-        seeds.groupBy("seed").agg(F.min(F.struct("doc", "at")).alias("first"), F.max("doc").alias("last"))
-        .filter("last > first.doc").select("seed", "first")
-    )
-    matches = seeds.join(sources, "seed").filter("doc != first.doc").select(
+    def with_first(rows: DataFrame, key: str) -> DataFrame:
+        """``rows`` whose key stands in several documents, with its first occurrence."""
+        first = rows.groupBy(key).agg(F.min(F.struct("doc", "at")).alias("first"), F.max("doc").alias("last"))
+        return rows.join(first.filter("last > first.doc").select(key, "first"), key)
+
+    shared = written(with_first(seeds, "seed"), "passages")
+    in_order = Window.partitionBy("doc").orderBy("at", "seed")
+    runs = shared.select("doc", "at", F.col("first.doc").alias("met"), *[
+        F.when(F.lead("seed", n - 1).over(in_order).isNotNull(),
+               F.xxhash64(*[F.lead("seed", k).over(in_order) for k in range(n)])).alias(f"run{n}") for n in RUNS
+    ]).select("doc", "at", "met", F.explode(F.array(*[f"run{n}" for n in RUNS])).alias("run")).filter("run IS NOT NULL")
+    longer = with_first(runs, "run").filter("first.doc != met")
+    matches = shared.select("doc", "at", "first").unionByName(longer.select("doc", "at", "first")).filter(
+        "doc != first.doc"
+    ).select(
         F.xxhash64("doc", "first.doc").alias("pair"), "doc", F.col("first.doc").alias("source"),
         F.col("at").cast("long"), F.col("first.at").cast("long").alias("source_at"),
     ).repartition("pair").sortWithinPartitions("pair", "at", "source_at")

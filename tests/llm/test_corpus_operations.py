@@ -187,6 +187,18 @@ def test_short_repeated_passages_are_found(spark, edits, least):
     assert len({r.doc_id for r in found}) >= least * 400
 
 
+def test_passages_whose_parts_stand_in_other_documents(spark):
+    rng = random.Random(12)
+    rows, pairs = [], set()
+    for k in range(0, 500, 5):
+        words = prose(rng, 60).split()
+        parts = [words[:20], words[20:40], words[40:], words, words]
+        rows += [(k + n, f"{prose(rng, 30)} {' '.join(part)} {prose(rng, 30)}") for n, part in enumerate(parts)]
+        pairs.add((k + 4, k + 3, 30, 89))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.source_id, r.first_word, r.last_word) for r in found} == pairs
+
+
 def test_license_notices(spark):
     rows = [(1, "Released UNDER the MIT-license, and under the mit license."), (2, None), (3, "mit cc by nc"), (4, "under the MIT"),
             (5, "Licensed under the GNU General Public License, version 3.")]
