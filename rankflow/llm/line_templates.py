@@ -7,15 +7,14 @@ variable field, and in lines of eight tokens or more one of the four runs may
 vary as a whole.  A leaf of the tree is a template, and at least three quarters
 of the tokens of each are constant.
 
-A template recurs if it stands in at least ``min_spread`` documents that differ
-in the rest of their lines.  Copies of one document share these, so they don't
-make each other's lines boilerplate: a document's other lines are represented
-by their smallest hash, and a template's documents must show many such hashes,
-in number and in proportion.  The hashes are counted with a sketch (error about
-20 %), which takes little memory for each template.
+A template recurs if it stands in at least ``min_spread`` texts that differ in
+the rest of their lines.  Equal texts count once, however many copies there are.
+A text's other lines are represented by their smallest hash, and a template's
+texts must show many such hashes, in number and in proportion.
 
 Only DataFrame functions are used.  Counts are combined before they are
-shuffled, so a line that most documents share costs no more than others.
+shuffled, so a line that most documents share costs no more than others.  The
+different surroundings are counted with a sketch (error about 20 %).
 
 Null and empty texts stay as they are, with 0 lines dropped.  Blank lines and
 lines of variable fields only are never dropped.  A document keeps its row even
@@ -70,23 +69,25 @@ def _templates(line: Column) -> Column:
     )
 
 
-def recurring_templates(docs: DataFrame, text_col: str = "text", min_spread: int = 8,
-                        min_share: float = 0.4) -> DataFrame:
-    """``template`` hashes that recur across documents.
+def _surroundings(texts: DataFrame) -> DataFrame:
+    """For each ``text`` with its distinct ``lines``, the two smallest of their hashes (``rare``)."""
+    return texts.select("text", F.slice(F.sort_array("lines"), 1, 2).alias("rare"))
 
-    ``min_share`` is the least number of different surroundings for each
-    document that has the template.
+
+def recurring_templates(found: DataFrame, texts: DataFrame, min_spread: int = 8, min_share: float = 0.4) -> DataFrame:
+    """``template`` hashes that recur across texts.
+
+    ``found`` has a row ``text, line, template`` for each line that may recur,
+    and ``texts`` the distinct ``lines`` of each ``text``, all as hashes.
+    ``min_share`` is the least number of different surroundings for each text
+    that has the template.
     """
-    lines = docs.select(F.array_distinct(_masked_lines(F.col(text_col))).alias("lines"))
-    hashes = F.sort_array(F.transform("lines", lambda line: F.xxhash64(line)))
-    least = lines.select("lines", F.slice(hashes, 1, 2).alias("least"))  # below the explode: once for each document
-    each = least.select("least", F.explode("lines").alias("line"))
-    others = F.when(F.col("least")[0] != F.xxhash64("line"), F.col("least")[0]).otherwise(F.get("least", F.lit(1)))
+    others = F.when(F.col("rare")[0] != F.col("line"), F.col("rare")[0]).otherwise(F.get("rare", F.lit(1)))
     return (
-        each.select(others.alias("others"), F.explode(_templates(F.col("line"))).alias("template"))
-        .groupBy("template")
-        .agg(F.count(F.lit(1)).alias("docs"), F.approx_count_distinct("others", 0.2).alias("spread"))
-        .filter((F.col("spread") >= min_spread) & (F.col("spread") >= min_share * F.col("docs")))
+        found.select("text", "line", "template").distinct().join(_surroundings(texts), "text")
+        .select("template", "text", others.alias("others"))
+        .groupBy("template").agg(F.count_distinct("text").alias("texts"), F.approx_count_distinct("others", 0.2).alias("spread"))
+        .filter((F.col("spread") >= min_spread) & (F.col("spread") >= min_share * F.col("texts")))
         .select("template")
     )
 
@@ -99,13 +100,24 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     their texts are equal.
     """
     docs = docs.drop("n_lines", "n_dropped")
-    recurring = written(recurring_templates(docs, text_col, min_spread, min_share), "line-templates")
-    lines = docs.select(F.col(id_col).alias("_id"), F.posexplode(_masked_lines(F.col(text_col))).alias("_at", "_line"))
-    found = (
-        lines.select("_id", "_at", F.explode(_templates(F.col("_line"))).alias("template"))
-        .join(recurring, "template")
-        .groupBy("_id").agg(F.collect_set("_at").alias("_drop"))
+    masked = docs.filter(F.col(text_col).isNotNull()).select(
+        F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("text"), _masked_lines(F.col(text_col)).alias("lines")
+    )
+    often = written(
+        masked.select(F.explode("lines").alias("line")).select(F.explode(_templates(F.col("line"))).alias("template"))
+        .groupBy("template").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_spread).select("template"),
+        "line-templates",
+    )
+    candidates = written(
+        masked.select("_id", "text", F.posexplode("lines").alias("_at", "line"))
+        .select("_id", "text", "_at", F.xxhash64("line").alias("line"), F.explode(_templates(F.col("line"))).alias("template"))
+        .join(often, "template"), "line-templates",
     )
+    hashes = F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line)))
+    texts = written(masked.select("text", hashes.alias("lines")).groupBy("text").agg(F.first("lines").alias("lines")),
+                    "line-templates")
+    recurring = written(recurring_templates(candidates, texts, min_spread, min_share), "line-templates")
+    found = candidates.join(recurring, "template").groupBy("_id").agg(F.collect_set("_at").alias("_drop"))
     parts = F.split(F.col(text_col), "\n")
     kept = F.filter(parts, lambda line, at: ~F.array_contains(F.col("_drop"), at))
     return docs.join(found, docs[id_col] == found["_id"], "left").select(

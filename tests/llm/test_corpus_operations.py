@@ -114,6 +114,21 @@ def test_lines_of_unrelated_documents_are_dropped(spark):
     assert found[200].text is None and found[201].text == ""
 
 
+def dropped_lines(spark, rows: list[tuple[int, str]]) -> dict[int, list[str]]:
+    """Lines that each document loses."""
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    before = dict(rows)
+    return {r.doc_id: [line for line in before[r.doc_id].split("\n") if line not in r.text.split("\n")] for r in found}
+
+
+def test_recurring_line_in_a_large_group_of_copies(spark):
+    rng = random.Random(21)
+    line = "Subscribe to our weekly letter"
+    copied = f"{prose(rng, 12)}\n{line}\n{prose(rng, 9)}"
+    rows = [(k, f"{prose(rng, 12)}\n{line}\n{prose(rng, 9)}") for k in range(40)] + [(100 + k, copied) for k in range(400)]
+    assert dropped_lines(spark, rows) == {k: [line] for k, _ in rows}
+
+
 def test_quality_on_held_out_rows(spark, empty):
     rng = random.Random(2)
     rows = [(k, prose(rng, 60) + "." if k % 3 else "!!! ".join(prose(rng, 60).upper().split()), int(k % 3 > 0)) for k in range(300)]
