@@ -9,8 +9,11 @@ of the tokens of each are constant.
 
 A template recurs if it stands in at least ``min_spread`` texts that differ in
 the rest of their lines.  Equal texts count once, however many copies there are.
-A text's other lines are represented by their smallest hash, and a template's
-texts must show many such hashes, in number and in proportion.
+Texts that are almost equal don't make each other's lines boilerplate either: a
+text's surroundings are represented by one of its rarest lines, and a template's
+texts must show many such lines, in number and in proportion.  The line taken
+leaves out the rarest tenth, so that copies with a few changed lines still count
+as copies, while a text of up to ten lines needs only one of its own.
 
 Only DataFrame functions are used.  Counts are combined before they are
 shuffled, so a line that most documents share costs no more than others.  The
@@ -70,8 +73,14 @@ def _templates(line: Column) -> Column:
 
 
 def _surroundings(texts: DataFrame) -> DataFrame:
-    """For each ``text`` with its distinct ``lines``, the two smallest of their hashes (``rare``)."""
-    return texts.select("text", F.slice(F.sort_array("lines"), 1, 2).alias("rare"))
+    """For each ``text`` with its distinct ``lines``, two of its rarest lines (``rare``), as hashes."""
+    each = texts.select("text", F.explode("lines").alias("line"))
+    common = each.groupBy("line").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    known = each.join(common, "line").groupBy("text").agg(F.sort_array(F.collect_list(F.struct("n", "line"))).alias("common"))
+    shared = F.coalesce(F.col("common")["line"], F.array().cast("array<bigint>"))
+    rarest_first = F.concat(F.sort_array(F.array_except("lines", shared)), shared)
+    after = F.floor((F.size("lines") - 1) / 10).cast("int")
+    return texts.join(known, "text", "left").select("text", F.slice(rarest_first, after + 1, 2).alias("rare"))
 
 
 def recurring_templates(found: DataFrame, texts: DataFrame, min_spread: int = 8, min_share: float = 0.4) -> DataFrame:

@@ -129,6 +129,20 @@ def test_recurring_line_in_a_large_group_of_copies(spark):
     assert dropped_lines(spark, rows) == {k: [line] for k, _ in rows}
 
 
+def test_recurring_lines_that_stand_together(spark):
+    rng = random.Random(22)
+    block = [prose(rng, 6) for _ in range(6)]
+    rows = [(k, "\n".join([*block[:3], prose(rng, 12), *block[3:]])) for k in range(40)]
+    assert dropped_lines(spark, rows) == {k: block for k, _ in rows}
+
+
+def test_copies_with_a_changed_line_keep_their_lines(spark):
+    rng = random.Random(23)
+    lines = [prose(rng, 12) for _ in range(30)]
+    rows = [(k, "\n".join([*lines[:k % 30], prose(rng, 12), *lines[k % 30 + 1:]])) for k in range(40)]
+    assert not any(dropped_lines(spark, rows).values())
+
+
 def test_quality_on_held_out_rows(spark, empty):
     rng = random.Random(2)
     rows = [(k, prose(rng, 60) + "." if k % 3 else "!!! ".join(prose(rng, 60).upper().split()), int(k % 3 > 0)) for k in range(300)]
