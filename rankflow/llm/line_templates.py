@@ -16,8 +16,9 @@ leaves out the rarest tenth, so that copies with a few changed lines still count
 as copies, while a text of up to ten lines needs only one of its own.
 
 Only DataFrame functions are used.  Counts are combined before they are
-shuffled, so a line that most documents share costs no more than others.  The
-different surroundings are counted with a sketch (error about 20 %).
+shuffled, so a line that most documents share costs no more than others.  All
+counts that decide are exact, and only templates that stand in ``min_spread``
+lines or more take part in them.
 
 Null and empty texts stay as they are, with 0 lines dropped.  Blank lines and
 lines of variable fields only are never dropped.  A document keeps its row even
@@ -95,7 +96,7 @@ def recurring_templates(found: DataFrame, texts: DataFrame, min_spread: int = 8,
     return (
         found.select("text", "line", "template").distinct().join(_surroundings(texts), "text")
         .select("template", "text", others.alias("others"))
-        .groupBy("template").agg(F.count_distinct("text").alias("texts"), F.approx_count_distinct("others", 0.2).alias("spread"))
+        .groupBy("template").agg(F.count_distinct("text").alias("texts"), F.count_distinct("others").alias("spread"))
         .filter((F.col("spread") >= min_spread) & (F.col("spread") >= min_share * F.col("texts")))
         .select("template")
     )

@@ -143,6 +143,14 @@ def test_copies_with_a_changed_line_keep_their_lines(spark):
     assert not any(dropped_lines(spark, rows).values())
 
 
+@pytest.mark.parametrize("spread", range(5, 11))
+def test_least_spread_is_exact(spark, spread):
+    rng = random.Random(24)
+    blocks = [[prose(rng, 6)] * spread for _ in range(60)]
+    rows = [(k, f"{line}\n{prose(rng, 12)}") for k, line in enumerate(line for block in blocks for line in block)]
+    assert sum(map(len, dropped_lines(spark, rows).values())) == (len(rows) if spread >= 8 else 0)
+
+
 def test_quality_on_held_out_rows(spark, empty):
     rng = random.Random(2)
     rows = [(k, prose(rng, 60) + "." if k % 3 else "!!! ".join(prose(rng, 60).upper().split()), int(k % 3 > 0)) for k in range(300)]
