@@ -14,8 +14,10 @@ An item is found where some passage differs from it by at most
    The words at three sampled steps are its key, which is looked up among the
    keys of items of about that size.  ``REPEATS`` independent walks find an
    item with one edit in ten words with a probability of 0.95 or more, and an
-   exact copy always.
-3. **Verification.**  The exact edit distance to the passage decides.
+   exact copy always.  An item longer than its window has several, from its
+   first word to its last, so that it is found wherever its edits lie.
+3. **Verification.**  The exact edit distance of the whole item to the passage
+   decides, whichever window matches.
 
 Walks start only where most of the next pairs of neighbouring words occur in
 any item at all.
@@ -53,11 +55,11 @@ _SEEDS = _RNG.integers(0, 2**63, REPEATS, dtype=np.uint64)
 _STEPS = {size: np.sort(_RNG.integers(0, max(1, int(1.5 * size)), (REPEATS, SAMPLES))) for size in SIZES}
 
 
-def _walk_keys(words: np.ndarray, starts: np.ndarray, repeat: int, sizes: list[int]) -> dict[int, np.ndarray]:
-    """Keys of the walks from ``starts`` through ``words``, for each window size."""
+def _walk_keys(words: np.ndarray, starts: np.ndarray, last: np.ndarray | int, repeat: int,
+               sizes: list[int]) -> dict[int, np.ndarray]:
+    """Keys of the walks from ``starts`` through ``words``, up to ``last``, for each window size."""
     keys = {size: np.full(len(starts), size, dtype=np.uint64) for size in sizes}
     at = starts.copy()
-    last = len(words) - 1
     for step in range(max(_STEPS[size][repeat][-1] for size in sizes) + 1):
         for size in sizes:
             for _ in range(np.count_nonzero(_STEPS[size][repeat] == step)):
@@ -102,40 +104,47 @@ class ItemIndex:
             found = find_words(LOWER[piece.data], piece.offsets, NOT_ALNUM)
             self.words += [found.hash[a:b] for a, b in zip(found.first[:-1], found.first[1:])]
         self.distinct = [set(words.tolist()) for words in self.words]
-        by_size: dict[int, list[int]] = {}
+        by_size: dict[int, list[tuple[int, int]]] = {}
         for k, words in enumerate(self.words):
             if len(words):
-                by_size.setdefault(max(s for s in SIZES if s <= len(words)), []).append(k)
+                size = max(s for s in SIZES if s <= len(words))
+                end = len(words) - size
+                by_size.setdefault(size, []).extend((k, offset) for offset in [*range(0, end, size), end])
         self.sizes = sorted(by_size)
         self.vocabulary = np.zeros(1 << 22, dtype=bool)
         self.keys = {}
-        for size, items in by_size.items():
-            for k in items:
-                self.vocabulary[_pairs(self.words[k])] = True
+        joined = np.concatenate([np.zeros(0, np.uint64), *self.words])
+        first = np.concatenate(([0], np.cumsum([len(words) for words in self.words], dtype=np.int64)))
+        for words in self.words:
+            self.vocabulary[_pairs(words)] = True
+        for size in self.sizes:
+            windows = np.array(by_size[size], dtype=np.int64)
+            item, offset = windows.T
             for repeat in range(REPEATS):
-                keys = np.array([_walk_keys(self.words[k], np.zeros(1, np.int64), repeat, [size])[size][0] for k in items])
+                keys = _walk_keys(joined, first[item] + offset, first[item + 1] - 1, repeat, [size])[size]
                 order = np.argsort(keys)
                 quick = np.zeros(1 << 16, dtype=bool)
                 quick[keys & np.uint64(0xFFFF)] = True
-                self.keys[size, repeat] = keys[order], np.array(items)[order], quick
+                self.keys[size, repeat] = keys[order], windows[order], quick
 
     def _candidates(self, words: np.ndarray) -> np.ndarray:
-        """``(item, start)`` rows, distinct and sorted."""
+        """``(item, place, offset)`` rows, distinct and sorted: the item's window at ``offset`` matches at ``place``."""
         size = self.sizes[0]
         unknown = np.concatenate(([0], np.cumsum(~self.vocabulary[_pairs(words)])))
         starts = np.arange(len(words))
         ends = np.minimum(starts + size - 1, len(words) - 1)
         # An edit breaks up two pairs of neighbours at most.
         starts = np.flatnonzero(unknown[ends] - unknown[starts] <= 2 * int(self.max_edits * size) + 2)
-        found = [np.zeros((0, 2), dtype=np.int64)]
+        found = [np.zeros((0, 3), dtype=np.int64)]
         for repeat in range(REPEATS if len(starts) else 0):
-            for size, keys in _walk_keys(words, starts, repeat, self.sizes).items():
-                known, items, quick = self.keys[size, repeat]
+            for size, keys in _walk_keys(words, starts, len(words) - 1, repeat, self.sizes).items():
+                known, windows, quick = self.keys[size, repeat]
                 maybe = np.flatnonzero(quick[keys & np.uint64(0xFFFF)])
                 a, b = (np.searchsorted(known, keys[maybe], side=side) for side in ("left", "right"))
                 times = b - a
                 inner = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-                found.append(np.column_stack((items[np.repeat(a, times) + inner], starts[np.repeat(maybe, times)])))
+                item, offset = windows[np.repeat(a, times) + inner].T
+                found.append(np.column_stack((item, starts[np.repeat(maybe, times)], offset)))
         return np.unique(np.concatenate(found), axis=0)
 
     def search(self, column: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
@@ -143,12 +152,13 @@ class ItemIndex:
         for piece in slices(column) if self.sizes else ():
             text = find_words(LOWER[piece.data], piece.offsets, NOT_ALNUM)
             before = (-1, -1)
-            for item, start in self._candidates(text.hash) if len(text.hash) else ():
+            for item, place, offset in self._candidates(text.hash) if len(text.hash) else ():
                 words = self.words[item]
                 slack = int(self.max_edits * len(words))
-                if before[0] == item and start < before[1]:
+                if before[0] == item and place < before[1]:
                     continue  # within the passage just found
-                doc = int(np.searchsorted(text.first, start, side="right")) - 1
+                doc = int(np.searchsorted(text.first, place, side="right")) - 1
+                start = place - offset
                 low = max(text.first[doc], start - slack)
                 passage = text.hash[low:min(text.first[doc + 1], start + len(words) + slack)]
                 if len(self.distinct[item].difference(passage.tolist())) > slack:

@@ -195,6 +195,15 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert decontamination.drop_contaminated(df, bench).count() == len(rows) - len({k for k, _ in found})
 
 
+@pytest.mark.parametrize("length, missing", [(200, 20), (200, 38), (59, 11), (41, 8)])
+def test_benchmark_items_are_found_without_their_first_words(length, missing):
+    rng = random.Random(15)
+    items = [prose(rng, length) for _ in range(60)]
+    texts = [f"{prose(rng, 50)} {' '.join(text.split()[missing:])} {prose(rng, 50)}" for text in items]
+    found = decontamination.ItemIndex(items, 0.2).search(pa.array(texts))
+    assert [(row, item) for row, item, *_ in sorted(found)] == [(k, k) for k in range(60)]
+
+
 def test_edit_distance_of_the_best_passage():
     item, words = np.array([1, 2, 3, 4]), np.array([9, 1, 2, 7, 3, 4, 9])
     assert decontamination.best_passage(item, words) == (1, 1, 6)
