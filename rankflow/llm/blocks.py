@@ -95,8 +95,8 @@ def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     return mix(out)
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SPACE) -> Words:
-    """Words of each text: longest runs of bytes that aren't separators."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins and ends: longest runs of bytes of one text that aren't separators."""
     inside = np.zeros(len(data) + 2, dtype=bool)
     inside[1:-1] = ~separators[data]
     begins = inside[1:] & ~inside[:-1]
@@ -105,7 +105,12 @@ def find_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = S
     cuts = cuts[(cuts > 0) & (cuts < len(data))]
     cuts = cuts[inside[cuts] & inside[cuts + 1]]  # a word may end and another begin where texts meet
     begins[cuts] = ends[cuts] = True
-    start, end = np.flatnonzero(begins), np.flatnonzero(ends)
+    return np.flatnonzero(begins), np.flatnonzero(ends)
+
+
+def find_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SPACE) -> Words:
+    """Words of each text with their hashes."""
+    start, end = word_spans(data, offsets, separators)
     return Words(start, end, hash_spans(data, start, end), np.searchsorted(start, offsets))
 
 

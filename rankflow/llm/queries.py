@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankflow.llm import decontamination, fingerprints, licenses, line_templates, near_duplicates, packing, passages, quality, sharding, toxicity
+from rankflow.llm import (
+    decontamination, fingerprints, licenses, line_templates, near_duplicates, packing, passages, quality,
+    sentence_pieces, sharding, source_divergence, toxicity, vector_codes,
+)
 from rankflow.llm.tables import read, written
 
 
@@ -111,3 +115,27 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage of 40 words or more that another document has as well, small edits included."""
     return passages.repeated_passages(read(spark, data_dir, "documents"))
+
+
+def source_divergence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sources of a language differ most, and the terms that each uses more than the others."""
+    return source_divergence.source_divergence(read(spark, data_dir, "documents"))
+
+
+def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text decoded from them."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return sentence_pieces.encode_and_decode(read(spark, data_dir, "documents"), path).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"), "agrees",
+    )
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes of all embeddings, each with its error and the summed error of its label."""
+    coded, books = vector_codes.compress(read(spark, data_dir, "embeddings"), keep=("label",))
+    coded = written(coded, "vector-codes")
+    numbers = ",".join(map(str, books.entries.ravel().tolist())) if books else ""
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
