@@ -29,7 +29,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_files
 from rankflow.llm.blocks import slices
 
 SPACE = "▁"  # stands for a space in a vocabulary
-KEPT_PARTS = 500_000
+KEPT_PARTS = 1_200_000
 KEPT_LENGTH = 40
 SHORT = 50
 _NEVER = 1 << 60  # place of a pair that makes no piece
