@@ -6,9 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankflow.plans import approx, countries, genres, ingest, localities, models, quality, recommend, reports, text_inputs
+from rankflow.plans import approx, countries, genres, ingest, localities, models, quality, recommend, reports, tags, text_inputs
 from rankflow.streaming import photos as photo_streams
 from rankflow.streaming import ratings as rating_streams
+from rankflow.streaming import reexports
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -36,7 +37,15 @@ JOBS: dict[str, Job] = {
     "country_photo_summary": countries.country_photo_summary,
     "locality_namesakes": countries.locality_namesakes,
     "unresolved_photo_places": countries.unresolved_photo_places,
+    "nearest_localities": countries.nearest_localities,
+    # Travel
     "locality_moves": countries.locality_moves,
+    "photographer_trips": countries.photographer_trips,
+    "locality_peak_presence": countries.locality_peak_presence,
+    "locality_importance": countries.locality_importance,
+    # Tags
+    "tag_cores": tags.tag_cores,
+    "tag_bursts": tags.tag_bursts,
     # Genres, raters and movies
     "movie_genres": genres.movie_genres,
     "user_average_rating": genres.user_average_rating,
@@ -47,6 +56,8 @@ JOBS: dict[str, Job] = {
     "movie_rating_stats": genres.movie_rating_stats,
     "genre_most_rated_movies": genres.genre_most_rated_movies,
     "top_raters_overall": genres.top_raters_overall,
+    "rating_against_past": genres.rating_against_past,
+    "weighted_rating_sample": genres.weighted_rating_sample,
     # Recommendations
     "profile_item_similarity": recommend.profile_item_similarity,
     "candidate_neighbours": recommend.candidate_neighbours,
@@ -89,6 +100,7 @@ JOBS: dict[str, Job] = {
     "stream_hourly_uploads": photo_streams.stream_hourly_uploads,
     "stream_hourly_uploads_watermarked": photo_streams.stream_hourly_uploads_watermarked,
     "stream_photo_dedup": photo_streams.stream_photo_dedup,
+    "stream_photo_dedup_within": reexports.stream_photo_dedup_within,
     "stream_genre_top_users": rating_streams.stream_genre_top_users,
     "stream_rating_feed_ingest": rating_streams.stream_rating_feed_ingest,
     "stream_ratings_upsert": rating_streams.stream_ratings_upsert,

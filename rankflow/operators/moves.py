@@ -8,28 +8,32 @@ from pyspark.sql import functions as F
 from rankflow.sources.tables import POSITION
 
 
-def locality_moves(located: DataFrame) -> DataFrame:
-    """``from_country, from_locality, to_country, to_locality, moves, owners``.
+def dated_photos(located: DataFrame) -> DataFrame:
+    """``photo_id, owner, date_taken, place`` of each photo that tells who was where and when.
 
     ``located`` has ``_pos, photo_id, owner, date_taken, country, locality``.
-    An owner's photos follow each other by ``date_taken``, then ``photo_id``.
-    Two neighbours in that order are a move if their localities differ.  Rows
-    without an owner, a photo id or a known time do not count (1970-01-01
+    Rows without an owner, a photo id or a known time do not count (1970-01-01
     stands for an unknown one), nor do later rows of a photo id.
+    """
+    known = (F.col("owner") != "") & (F.col("photo_id") != "") & (F.unix_micros("date_taken") != 0)
+    place = F.struct("country", "locality").alias("place")
+    firsts = located.filter(known).groupBy("photo_id").agg(F.min_by(F.struct("owner", "date_taken", place), POSITION).alias("p"))
+    return firsts.select("photo_id", "p.*")
+
+
+def locality_moves(located: DataFrame) -> DataFrame:
+    """``from_country, from_locality, to_country, to_locality, moves, owners``.
+
+    An owner's photos, as in :func:`dated_photos`, follow each other by
+    ``date_taken``, then ``photo_id``.  Two neighbours in that order are a move
+    if their localities differ.
 
     Neighbours are found within each day of an owner, and then between the last
     and first photos of the owner's days, so a very active owner is spread over
     as many tasks as days.
     """
-    known = (F.col("owner") != "") & (F.col("photo_id") != "") & (F.unix_micros("date_taken") != 0)
-    place = F.struct("country", "locality")
-    photos = (
-        located.filter(known)
-        .groupBy("photo_id")
-        .agg(F.min_by(F.struct("owner", "date_taken", place.alias("place")), POSITION).alias("p"))
-        .select("p.owner", F.to_date("p.date_taken").alias("day"), F.struct("p.date_taken", "photo_id").alias("at"),
-                "p.place")
-    )
+    photos = dated_photos(located).select(
+        "owner", F.to_date("date_taken").alias("day"), F.struct("date_taken", "photo_id").alias("at"), "place")
     following = F.lead("place").over(Window.partitionBy("owner", "day").orderBy("at"))
     within = photos.select("owner", F.col("place").alias("a"), following.alias("b"))
     days = photos.groupBy("owner", "day").agg(

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankflow.operators import countries as ops
-from rankflow.operators import moves
+from rankflow.operators import importance, moves, nearby, trips
 from rankflow.operators.photos import attach_places, explode_ascii_tags, nonempty_owner
 from rankflow.operators.places import hierarchy_lookup, with_hierarchy
 from rankflow.functions.ranking import top_per_group
@@ -131,9 +133,35 @@ def unresolved_photo_places(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def locality_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Moves from one locality to the next, from each owner's photos in the order taken."""
+def _dated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located photos with their owner, the time taken and their place in table order."""
     photos = read_table(spark, data_dir, "photos", with_position=True).select(
         "_pos", "photo_id", "owner", "date_taken", "place_id"
     )
-    return moves.locality_moves(attach_places(photos, _hierarchy(spark, data_dir)))
+    return attach_places(photos, _hierarchy(spark, data_dir))
+
+
+def locality_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves from one locality to the next, from each owner's photos in the order taken."""
+    return moves.locality_moves(_dated(spark, data_dir))
+
+
+def locality_importance(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
+    """How much of the photographers' travel leads to each locality; 1 is the average."""
+    return importance.locality_importance(locality_moves(spark, data_dir), damping)
+
+
+def photographer_trips(spark: SparkSession, data_dir: str, gap: timedelta = timedelta(days=3)) -> DataFrame:
+    """Each photographer's trips: photos without a pause longer than ``gap``."""
+    return trips.photographer_trips(_dated(spark, data_dir), gap)
+
+
+def locality_peak_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most photographers present at one moment in each locality, and when that was."""
+    return trips.locality_peak_presence(_dated(spark, data_dir))
+
+
+def nearest_localities(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` other localities closest to each one on the map."""
+    positions = nearby.locality_positions(read_table(spark, data_dir, "places", with_position=True))
+    return nearby.nearest_localities(positions, k)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rankflow.operators import genres as ops
+from rankflow.operators import history, panels
 from rankflow.sources.loaders import load_movies
 from rankflow.sources.tables import read_table
 
@@ -61,3 +62,13 @@ def genre_most_rated_movies(spark: SparkSession, data_dir: str, k: int = 10) ->
 def top_raters_overall(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The ``n`` users with the most ratings overall."""
     return ops.top_raters(ops.user_average_rating(_ratings(spark, data_dir)), n)
+
+
+def rating_against_past(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating beside the number and mean of its movie's earlier ratings."""
+    return history.rating_against_past(_ratings(spark, data_dir))
+
+
+def weighted_rating_sample(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 0) -> DataFrame:
+    """A panel of ``n`` ratings per genre in which heavy raters don't crowd out the others."""
+    return panels.weighted_rating_sample(_ratings(spark, data_dir), _genres(spark, data_dir), n, seed)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from rankflow.plans import approx, countries, genres, ingest, localities, models, quality, recommend, reports
+from rankflow.plans import approx, countries, genres, ingest, localities, models, quality, recommend, reports, tags
 from rankflow.streaming import photos as photo_streams
 from rankflow.streaming import ratings as rating_streams
 
-MODULES = [localities, countries, genres, recommend, reports, ingest, quality, approx, models]
+MODULES = [localities, countries, genres, recommend, reports, ingest, quality, approx, models, tags]
 
 
 def batch_jobs() -> dict:
