@@ -102,16 +102,14 @@ def recurring_templates(found: DataFrame, texts: DataFrame, min_spread: int = 8,
     )
 
 
-def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                         min_spread: int = 8, min_share: float = 0.4) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, text_col: str = "text", min_spread: int = 8, min_share: float = 0.4) -> DataFrame:
     """``docs`` without recurring lines, with ``n_lines`` (before) and ``n_dropped``.
 
-    ``id_col`` identifies a document; rows that repeat it are treated alike if
-    their texts are equal.
+    Equal texts are treated alike, whatever their ids.
     """
     docs = docs.drop("n_lines", "n_dropped")
     masked = docs.filter(F.col(text_col).isNotNull()).select(
-        F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("text"), _masked_lines(F.col(text_col)).alias("lines")
+        F.xxhash64(text_col).alias("text"), _masked_lines(F.col(text_col)).alias("lines")
     )
     often = written(
         masked.select(F.explode("lines").alias("line")).select(F.explode(_templates(F.col("line"))).alias("template"))
@@ -119,20 +117,21 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         "line-templates",
     )
     candidates = written(
-        masked.select("_id", "text", F.posexplode("lines").alias("_at", "line"))
-        .select("_id", "text", "_at", F.xxhash64("line").alias("line"), F.explode(_templates(F.col("line"))).alias("template"))
+        masked.select("text", F.posexplode("lines").alias("at", "line"))
+        .select("text", "at", F.xxhash64("line").alias("line"), F.explode(_templates(F.col("line"))).alias("template"))
         .join(often, "template"), "line-templates",
     )
     hashes = F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line)))
     texts = written(masked.select("text", hashes.alias("lines")).groupBy("text").agg(F.first("lines").alias("lines")),
                     "line-templates")
     recurring = written(recurring_templates(candidates, texts, min_spread, min_share), "line-templates")
-    found = candidates.join(recurring, "template").groupBy("_id").agg(F.collect_set("_at").alias("_drop"))
-    parts = F.split(F.col(text_col), "\n")
-    kept = F.filter(parts, lambda line, at: ~F.array_contains(F.col("_drop"), at))
-    return docs.join(found, docs[id_col] == found["_id"], "left").select(
-        *[F.when(F.col("_drop").isNull(), docs[c]).otherwise(F.array_join(kept, "\n")).alias(c) if c == text_col
-          else docs[c] for c in docs.columns],
-        F.when(F.col(text_col).isNull(), 0).otherwise(F.size(parts)).alias("n_lines"),
-        F.coalesce(F.size("_drop"), F.lit(0)).alias("n_dropped"),
+    found = candidates.join(recurring, "template").groupBy(F.col("text").alias("key")).agg(F.collect_set("at").alias("drop"))
+    parts = F.split(f"doc.{text_col}", "\n")
+    kept = F.array_join(F.filter(parts, lambda line, at: ~F.array_contains("drop", at)), "\n")
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(text_col).alias("key")).join(found, "key", "left")
+    return rows.select(
+        *[F.when(F.col("drop").isNull(), F.col(f"doc.{c}")).otherwise(kept).alias(c) if c == text_col else f"doc.{c}"
+          for c in docs.columns],
+        F.when(F.col(f"doc.{text_col}").isNull(), 0).otherwise(F.size(parts)).alias("n_lines"),
+        F.coalesce(F.size("drop"), F.lit(0)).alias("n_dropped"),
     )

@@ -23,7 +23,9 @@ connected component under these links.
 Words are the runs of characters other than ASCII white space, with A-Z in
 lower case.  A text with fewer words than a shingle has one shingle, its whole
 word sequence.  A text without words, or a null one, has none and is linked
-with nothing.  Rows with equal ids and texts count as one document.
+with nothing.  Every row counts, whether or not other rows have its id.  A row
+without an id takes part; a group is named by its least id, and by null if none
+of its rows has one.
 """
 
 from __future__ import annotations
@@ -76,8 +78,13 @@ def _first_tokens(shingles: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
+def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``doc, words, text``: id, text and the text's hash, which together tell rows apart."""
+    return docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("words"), F.xxhash64(text_col).alias("text"))
+
+
 def sketches(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
-    """``doc, n_shingles, set_a, set_b`` (a 128-bit hash of the set) and the filter ``keys``."""
+    """``doc, text`` (a hash), ``n_shingles, set_a, set_b`` (a 128-bit hash of the set) and the filter ``keys``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,12 +98,12 @@ def sketches(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFram
                 np.cumsum([0, *map(len, keys)], dtype=np.int32), np.concatenate(keys) if keys else np.zeros(0, np.int64)
             )
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64()), lists],
-                ["doc", "n_shingles", "set_a", "set_b", "keys"],
+                [batch.column(0), batch.column(2), pa.array(n, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64()), lists],
+                ["doc", "text", "n_shingles", "set_a", "set_b", "keys"],
             )
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(read, "doc long, n_shingles long, set_a long, set_b long, keys array<long>")
+    return _rows(docs, id_col, text_col).mapInArrow(
+        read, "doc long, text long, n_shingles long, set_a long, set_b long, keys array<long>")
 
 
 def linked_sets(ids: np.ndarray, sets: list[np.ndarray], threshold: Fraction) -> Iterator[tuple[int, int]]:
@@ -134,48 +141,71 @@ def linked_sets(ids: np.ndarray, sets: list[np.ndarray], threshold: Fraction) ->
             yield from ((int(ids[k]), int(ids[seed])) for k in near)
 
 
-def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
-                          threshold: Fraction = Fraction(3, 4), block: int = 4_000_000) -> DataFrame:
-    """``id_col, n_shingles, component_id`` for each document; ids are integers."""
-    all_sets = written(sketches(docs, id_col, text_col, size).dropDuplicates(["doc"]), "near-duplicates")
+def _grouped(docs: DataFrame, id_col: str, text_col: str, size: int, threshold: Fraction, block: int) -> DataFrame:
+    """``doc, text`` (a hash), ``n_shingles, group`` of every row."""
+    all_sets = written(sketches(docs, id_col, text_col, size), "near-duplicates")
     some = all_sets.filter("n_shingles > 0")
+    # A class is a set; its number is written with it, so that it stays the same wherever it is read.
     classes = written(
-        some.select("doc", "n_shingles", "set_a", "set_b")
-        .join(some.groupBy("set_a", "set_b").agg(F.min("doc").alias("first")), ["set_a", "set_b"])
-        .select("doc", "n_shingles", "first"),
-        "near-duplicates",
-    )
-    firsts = classes.filter("doc = first").select("doc", "n_shingles")
-
-    keys = some.join(firsts.select("doc"), "doc", "left_semi").select("doc", F.explode("keys").alias("key"))
-    hubs = keys.groupBy("key").agg(F.min("doc").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    candidates = keys.join(hubs, "key").filter("doc != hub").select("doc", "hub")
-    possible = connected_components(candidates, "doc", "hub", "near-duplicates")
-
-    members = possible.join(firsts, possible["node"] == firsts["doc"]).select("doc", "n_shingles", "component")
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / block).cast("int").alias("blocks"))
-    mine = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
+        some.groupBy("set_a", "set_b").agg(F.min(F.struct(F.col("doc").isNull().alias("no_id"), "doc", "text")).alias("first"))
+        .withColumn("class", F.monotonically_increasing_id()), "near-duplicates")
+    members = written(
+        some.select("doc", "text", "n_shingles", "set_a", "set_b").join(classes, ["set_a", "set_b"])
+        .select("doc", "text", "n_shingles", "class", "first"), "near-duplicates")
+    firsts = members.filter((F.col("text") == F.col("first.text")) & F.col("doc").eqNullSafe(F.col("first.doc"))).select(
+        "class", "n_shingles", "doc", "text").dropDuplicates(["class"])
+
+    def with_class(rows: DataFrame, numbered: DataFrame, *columns: str) -> DataFrame:
+        named = numbered.withColumnsRenamed({"doc": "own_doc", "text": "own_text"})
+        same = rows["doc"].eqNullSafe(named["own_doc"]) & (rows["text"] == named["own_text"])
+        return rows.join(named, same).select(*columns)
+
+    keys = with_class(some.select("doc", "text", "keys"), firsts, "class", "keys").select("class", F.explode("keys").alias("key"))
+    hubs = keys.groupBy("key").agg(F.min("class").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    candidates = keys.join(hubs, "key").filter("class != hub").select("class", "hub")
+    possible = connected_components(candidates, "class", "hub", "near-duplicates")
+
+    dealing = possible.join(firsts, possible["node"] == firsts["class"]).select("doc", "text", "class", "n_shingles", "component")
+    blocks = dealing.groupBy("component").agg(F.ceil(F.sum("n_shingles") / block).cast("int").alias("blocks"))
+    mine = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
     met = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                       lambda other: F.xxhash64("component", F.least(mine, other), F.greatest(mine, other)))
-    dealt = members.join(blocks, "component").select("doc", F.explode(met).alias("meeting"))
-    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
+    dealt = dealing.join(blocks, "component").select("doc", "text", "class", F.explode(met).alias("meeting"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in groups(batches, "meeting"):
-            ids = table.column("doc").to_numpy()
-            sets = [s for chunk in table.column("text").chunks for s in shingle_sets(chunk, size)]
+            ids = table.column("class").to_numpy()
+            sets = [s for chunk in table.column("words").chunks for s in shingle_sets(chunk, size)]
             links = list(linked_sets(ids, sets, threshold))
             if links:
                 a, b = zip(*links)
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    links = dealt.join(texts, "doc").repartition("meeting").sortWithinPartitions("meeting").mapInArrow(
-        verify, "a long, b long"
-    )
+    together = with_class(_rows(docs, id_col, text_col), dealt, "meeting", "class", "words")
+    links = together.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(verify, "a long, b long")
     joined = connected_components(links, "a", "b", "near-duplicates")
-    return (
-        all_sets.select("doc", "n_shingles").join(classes.select("doc", "first"), "doc", "left")
-        .join(joined, F.col("first") == F.col("node"), "left")
-        .select(F.col("doc").alias(id_col), "n_shingles",
-                F.coalesce("component", "first", "doc").alias("component_id"))
-    )
+    linked = joined.join(classes.select("class", "first.doc"), F.col("node") == F.col("class")).select("class", "component", "doc")
+    groups_ = linked.join(linked.groupBy("component").agg(F.min("doc").alias("group")), "component").select("class", "group")
+    return members.join(groups_, "class", "left").select(
+        "doc", "text", "n_shingles", F.coalesce("group", "first.doc").alias("group")
+    ).unionByName(all_sets.filter("n_shingles = 0").select("doc", "text", "n_shingles", F.col("doc").alias("group")))
+
+
+def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
+                          threshold: Fraction = Fraction(3, 4), block: int = 4_000_000) -> DataFrame:
+    """``id_col, n_shingles, component_id`` for each row; ids are integers."""
+    return _grouped(docs, id_col, text_col, size, threshold, block).select(
+        F.col("doc").alias(id_col), "n_shingles", F.col("group").alias("component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
+                         threshold: Fraction = Fraction(3, 4), block: int = 4_000_000) -> DataFrame:
+    """``docs`` with only the least id of each group of near duplicates.
+
+    Rows are told apart by id and text, so another text under the same id stays
+    or goes on its own.  Rows that share a group's least id stay together.
+    """
+    rows = _grouped(docs, id_col, text_col, size, threshold, block)
+    others = written(rows.filter(~F.col("doc").eqNullSafe(F.col("group"))).select("doc", F.col("text").alias("hash")), "near-duplicates")
+    same = F.col(id_col).cast("long").eqNullSafe(others["doc"]) & (F.xxhash64(docs[text_col]) == others["hash"])
+    return docs.join(others, same, "left_anti")

@@ -5,9 +5,11 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from typing import TYPE_CHECKING
 
-import tiktoken
+if TYPE_CHECKING:
+    import tiktoken
 
 # How byte-level BPE vocabularies of this family split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -16,6 +18,7 @@ KEPT_WORDS = 700_000
 # Marks after a word's last letter are merged apart from it.
 _MARKS = "!#$%&*+,-./:;<=>?@^_|~)]}"
 _RUNS_OF_SPACE = re.compile(r"\s\s|\s\Z")
+_VERY_LONG_SPACE = re.compile(r"\s{10000}")
 
 
 def _byte_characters() -> dict[str, int]:
@@ -57,6 +60,9 @@ class Encoder:
     """
 
     def __init__(self, path: str):
+        import tiktoken
+
+        self._path = path
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
         special = {t["content"] for t in content.get("added_tokens", [])}
@@ -64,8 +70,19 @@ class Encoder:
         ranks = {bytes(byte[c] for c in token): k for token, k in content["model"]["vocab"].items() if token not in special}
         self._words = _Words(tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}))
 
+    @cached_property
+    def _library(self):
+        """The vocabulary's own library, which also splits very long runs of white space."""
+        from tokenizers import Tokenizer
+
+        own = Tokenizer.from_file(self._path)
+        own.encode_special_tokens = True
+        return own
+
     def encode(self, text: str) -> bytes:
         if _RUNS_OF_SPACE.search(text):
+            if _VERY_LONG_SPACE.search(text):
+                return array("I", self._library.encode(text, add_special_tokens=False).ids).tobytes()
             return self._words.ids(text)
         first, *parts = text.replace("\n", " \n").split(" ")
         return self._words.ids(first) + b"".join(map(self._words.__getitem__, parts))
