@@ -7,10 +7,14 @@
    document id, then position) only, so that a passage in n documents gives n
    matches for each of its seeds, and never all pairs.  Parts of a passage may
    stand in other, earlier documents, which then take its seeds.  So runs of
-   two and of four neighbouring seeds that recur are matched too, each with its
-   own first occurrence: documents that share the longer run still meet.
-3. **Chains.**  Matches between two documents that stand near each other, in
-   order on both sides, form a chain.  A single match is a chain as well.
+   two, four and six neighbouring seeds that recur are matched too, each with
+   its own first occurrence: documents that share the longer run still meet.
+   A run of six is about as long as the shortest passage of interest.
+3. **Chains.**  Matches between two documents are chained in the order that
+   holds on both sides, for the best total of matches less the cost of gaps.  A
+   gap costs as much as it shifts the diagonal; gaps on one diagonal are free.
+   Fenwick trees over the diagonals find each match's best predecessor.  A
+   single match is a chain as well.
 4. **Alignment.**  The words around each chain are aligned outwards from its
    seeds, across edits of up to ``EDIT`` words, which gives the passages' ends
    and their edits.  The aligned length alone decides.
@@ -23,6 +27,7 @@ document, whose passages come from any of them.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,9 +40,10 @@ from rankflow.llm.tables import written
 
 SEED = 8
 SPACING = 16
-RUNS = (2, 4)
+RUNS = (2, 4, 6)
 EDIT = 8
 MARGIN = 64
+CHAINS_AT_ONCE = 1000
 
 # Order in which edits of x and y words are tried: the shortest first.
 _RANK = np.array([[2 * (EDIT + 1) * max(x, y) + (x - y if x >= y else 2 * y - x) for y in range(EDIT + 1)]
@@ -70,29 +76,79 @@ def seeds_of(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return hashes[at], at
 
 
+class _Highest:
+    """A Fenwick tree of the highest ``(value, match)`` up to each place."""
+
+    def __init__(self, size: int):
+        self.best = [(-np.inf, -1)] * (size + 1)
+
+    def add(self, place: int, value: tuple[float, int]) -> None:
+        k = place + 1
+        while k < len(self.best):
+            if value > self.best[k]:
+                self.best[k] = value
+            k += k & -k
+
+    def up_to(self, place: int) -> tuple[float, int]:
+        k, found = place + 1, self.best[0]
+        while k:
+            found = max(found, self.best[k])
+            k &= k - 1
+        return found
+
+
+def predecessors(at: list[int], source_at: list[int]) -> tuple[list[float], list[int]]:
+    """Score of the best chain that ends in each match, and the match before it there (or -1).
+
+    Matches come sorted.  A match counts 1, and a shift of ``MARGIN`` words
+    between two matches costs as much.
+    """
+    diagonals = [a - b for a, b in zip(at, source_at)]
+    places = {d: k for k, d in enumerate(sorted(set(diagonals)))}
+    below, above = _Highest(len(places)), _Highest(len(places))  # by diagonal, from either side
+    scores, before = [], []
+    for k, (b, diagonal) in enumerate(zip(source_at, diagonals)):
+        place, shift = places[diagonal], diagonal / MARGIN
+        low, high = below.up_to(place), above.up_to(len(places) - 1 - place)
+        best = max((low[0] - shift, low[1]), (high[0] + shift, high[1]))
+        if best[0] > 0 and source_at[best[1]] > b:
+            # The sources' order is the other way round: look at the matches near by, of which there are few.
+            near = range(bisect_left(at, at[k] - 2 * MARGIN), k)
+            best = max(((scores[j] - abs(diagonal - diagonals[j]) / MARGIN, j) for j in near if source_at[j] <= b), default=(0, -1))
+        scores.append(1 + max(0, best[0]))
+        before.append(best[1] if best[0] > 0 else -1)
+        below.add(place, (scores[k] + shift, k))
+        above.add(len(places) - 1 - place, (scores[k] - shift, k))
+    return scores, before
+
+
 def chains(at: np.ndarray, source_at: np.ndarray) -> list[list[tuple[int, int]]]:
-    """Matches ``(at, source_at)`` in chains; they come sorted by ``at``.
+    """Matches ``(at, source_at)`` in chains, each match in one; they come sorted.
 
-    A match joins the chain nearest to its diagonal.  The words that are read
-    around two chains on one diagonal don't overlap.
+    The best chain is taken first, then the best of what is left.  A chain ends
+    where the next match is too far for one excerpt: over two margins further
+    on, or over one off the diagonal.
     """
-    done: list[list[tuple[int, int]]] = []
-    near: list[list[tuple[int, int]]] = []
-    for a, b in zip(at.tolist(), source_at.tolist()):
-        if near and a - near[0][-1][0] > 2 * MARGIN:
-            done += [chain for chain in near if a - chain[-1][0] > 2 * MARGIN]
-            near = [chain for chain in near if a - chain[-1][0] <= 2 * MARGIN]
-        best, shift = None, MARGIN + 1
-        for chain in near:
-            before, source_before = chain[-1]
-            apart = abs((a - before) - (b - source_before))
-            if apart < shift and b >= source_before and a - before <= 2 * MARGIN:
-                best, shift = chain, apart
-        if best is None:
-            near.append([(a, b)])
-        elif best[-1] != (a, b):
-            best.append((a, b))
-    return done + near
+    matches = sorted(set(zip(at.tolist(), source_at.tolist())))
+    if len(matches) == 1:
+        return [matches]
+    scores, before = predecessors(*map(list, zip(*matches)))
+    found, free = [], [True] * len(matches)
+    for k in sorted(range(len(matches)), key=scores.__getitem__, reverse=True):
+        chain: list[tuple[int, int]] = []
+        while k >= 0 and free[k]:
+            free[k] = False
+            a, b = matches[k]
+            if chain:
+                after, source_after = chain[-1][0] - a, chain[-1][1] - b
+                if after > 2 * MARGIN or abs(after - source_after) > MARGIN:
+                    found.append(chain[::-1])
+                    chain = []
+            chain.append((a, b))
+            k = before[k]
+        if chain:
+            found.append(chain[::-1])
+    return found
 
 
 def align(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
@@ -163,20 +219,20 @@ def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words around a chain's side, as 32-bit hashes, and where its first seed stands among them."""
+    """The words around each chain's side, as 32-bit hashes, and where its first seed stands among them."""
     for batch in batches:
-        out = []
         for piece in slices(batch.column("text")):
             words = find_words(LOWER[piece.data], piece.offsets)
+            chain, excerpt, lead = [], [], []
             for k in range(len(piece.offsets) - 1):
-                at, end = batch.column("at")[piece.row + k].as_py(), batch.column("end")[piece.row + k].as_py()
-                low = max(0, at - MARGIN)
-                own = words.hash[words.first[k]:words.first[k + 1]][low:end + MARGIN]
-                out.append((own.astype("<u4").tobytes(), at - low))
-        excerpt, lead = zip(*out) if out else ((), ())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("chain"), pa.array(excerpt, pa.binary()), pa.array(lead, pa.int64())], ["chain", "words", "lead"]
-        )
+                own = words.hash[words.first[k]:words.first[k + 1]].astype("<u4")
+                for side in batch.column("sides")[piece.row + k].as_py():
+                    low = max(0, side["at"] - MARGIN)
+                    chain.append(side["chain"])
+                    excerpt.append(own[low:side["end"] + MARGIN].tobytes())
+                    lead.append(side["at"] - low)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(chain, pa.int64()), pa.array(excerpt, pa.binary()), pa.array(lead, pa.int64())], ["chain", "words", "lead"])
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -215,9 +271,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def excerpts(doc: str, at: str, end: str) -> DataFrame:
         sides = chained.select("chain", F.col(doc).alias("doc"), F.col(at).alias("at"), F.col(end).alias("end"))
-        return sides.hint("merge").join(texts, "doc").select(
-            "chain", "text", "at", "end"
-        ).mapInArrow(_excerpts, "chain long, words binary, lead long")
+        parts = sides.groupBy("doc").agg(F.ceil(F.count(F.lit(1)) / CHAINS_AT_ONCE).alias("parts"))
+        gathered = sides.join(parts, "doc").groupBy("doc", F.pmod("chain", "parts").alias("part")).agg(
+            F.collect_list(F.struct("chain", "at", "end")).alias("sides"))  # about CHAINS_AT_ONCE for one reading of a text
+        return gathered.hint("merge").join(texts, "doc").select("text", "sides").mapInArrow(
+            _excerpts, "chain long, words binary, lead long")
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "first_word", "last_word", "source_id", "source_first_word", "source_last_word", "edits"]
