@@ -81,7 +81,7 @@ JOBS: dict[str, Job] = {
     "load_profile": ingest.load_profile,
     "load_rating_lines": ingest.load_rating_lines,
     "ratings_upsert": ingest.ratings_upsert,
-    "incremental_rating_ingest": ingest.incremental_rating_ingest,
+    "incremental_rating_ingest": rating_streams.incremental_rating_ingest,
     "place_quality_report": quality.place_quality_report,
     "photo_quality_report": quality.photo_quality_report,
     "rating_quality_report": quality.rating_quality_report,

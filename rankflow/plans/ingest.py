@@ -7,16 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankflow.session import scratch_dir
 from rankflow.sources import feed
-from rankflow.sources.incremental import ingest_feed_files, read_store
 from rankflow.sources.loaders import load_movies, load_photos, load_places, load_profile
 from rankflow.sources.tables import read_table
 
 __all__ = [
     "load_movies", "load_photos", "load_places", "load_profile", "load_rating_lines",
     "write_rating_lines", "ratings_upsert", "merge_ratings", "write_ratings_upsert",
-    "incremental_rating_ingest",
 ]
 
 
@@ -38,30 +35,37 @@ def write_rating_lines(spark: SparkSession, data_dir: str, out_dir: str, mode: s
         classified.unpersist()
 
 
-def merge_ratings(table: DataFrame, feed_rows: DataFrame) -> DataFrame:
-    """Latest rating per (user, movie) from the ratings table and typed feed rows.
+def latest_ratings(rows: DataFrame) -> DataFrame:
+    """The latest row per (user, movie) of ``user_id, movie_id, rating, rated_at, file_name, line_no``.
 
-    Ties on ``rated_at`` go to a feed row, then to the greatest (file, line),
-    and between table rows to the higher rating.  Feed rows without a time
-    change nothing.  One aggregation on (user_id, movie_id), so a user with
-    many re-ratings only adds rows to many small groups.  Merging the same
-    feed again gives the same table.
+    Rows of the ratings table have no file.  Ties on ``rated_at`` go to a feed
+    row, then to the greatest (file, line), and between table rows to the higher
+    rating.  One aggregation on (user_id, movie_id), so a user with many
+    re-ratings only adds rows to many small groups.
     """
-    base = table.filter(F.col("rating").isNotNull()).select(
-        "user_id", "movie_id", "rating", "rated_at",
-        F.lit(0).alias("_src"), F.lit(None).cast("string").alias("_file"), F.lit(None).cast("bigint").alias("_line"),
-    )
-    incoming = feed_rows.filter(F.col("rated_at").isNotNull()).select(
+    order = F.struct("rated_at", "file_name", "line_no", "rating")  # nulls come first
+    latest = F.max_by(F.struct("rating", "rated_at", "file_name", "line_no"), order).alias("_w")
+    return rows.groupBy("user_id", "movie_id").agg(latest).select("user_id", "movie_id", "_w.*")
+
+
+def table_rows(table: DataFrame) -> DataFrame:
+    """Rows of the ratings table as :func:`latest_ratings` takes them; null ratings are left out."""
+    return table.filter(F.col("rating").isNotNull()).select(
         "user_id", "movie_id", "rating", "rated_at",
-        F.lit(1).alias("_src"), F.col("file_name").alias("_file"), F.col("line_no").alias("_line"),
-    )
-    order = F.struct("rated_at", "_src", "_file", "_line", "rating")
-    return (
-        base.unionByName(incoming)
-        .groupBy("user_id", "movie_id")
-        .agg(F.max_by(F.struct("rating", "rated_at"), order).alias("_w"))
-        .select("user_id", "movie_id", F.col("_w.rating").alias("rating"), F.col("_w.rated_at").alias("rated_at"))
-    )
+        F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"))
+
+
+def feed_rows(typed: DataFrame) -> DataFrame:
+    """Typed feed rows as :func:`latest_ratings` takes them; rows without a time change nothing."""
+    return typed.filter(F.col("rated_at").isNotNull()).select("user_id", "movie_id", "rating", "rated_at", "file_name", "line_no")
+
+
+def merge_ratings(table: DataFrame, typed: DataFrame) -> DataFrame:
+    """Latest rating per (user, movie) from the ratings table and typed feed rows.
+
+    Merging the same feed again gives the same table.
+    """
+    return latest_ratings(table_rows(table).unionByName(feed_rows(typed))).select("user_id", "movie_id", "rating", "rated_at")
 
 
 def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,14 +87,3 @@ def write_ratings_upsert(spark: SparkSession, data_dir: str, out_dir: str) -> No
     finally:
         classified.unpersist()
 
-
-def incremental_rating_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None,
-                              files_per_batch: int | None = None) -> DataFrame:
-    """Ingest the waiting feed files into a restartable append-only store and return its rows.
-
-    With an existing ``store_dir`` only files not yet committed there are
-    processed.
-    """
-    store = store_dir or scratch_dir(spark, "rating-store")
-    ingest_feed_files(spark, read_table(spark, data_dir, "rating_lines"), store, files_per_batch)
-    return read_store(spark, store)

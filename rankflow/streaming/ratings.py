@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from rankflow.functions.ranking import top_per_group
 from rankflow.operators.genres import movie_genres
-from rankflow.plans.ingest import merge_ratings
+from rankflow.plans import ingest
 from rankflow.sources import feed
 from rankflow.sources.loaders import load_movies
 from rankflow.sources.tables import read_table
 from rankflow.streaming.common import (
-    BATCH_COLUMN,
     batch_folder,
     latest_snapshot,
     output_dir,
@@ -25,7 +24,7 @@ from rankflow.streaming.common import (
 )
 
 TYPED_SCHEMA = "file_name string, line_no bigint, user_id bigint, movie_id bigint, rating double, rated_at timestamp"
-QUARANTINE_SCHEMA = "file_name string, line_no bigint, line string"
+LINES_SCHEMA = f"{TYPED_SCHEMA}, line string, kind string"
 
 
 def stream_genre_top_users(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -90,69 +89,50 @@ def stream_rating_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str |
     return read_batches(spark, typed_path, TYPED_SCHEMA)
 
 
+def stored_lines(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The valid and malformed lines of a store that :func:`incremental_rating_ingest` fills."""
+    return spark.read.schema(LINES_SCHEMA).parquet(os.path.join(store_dir, "lines"))
+
+
+def incremental_rating_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None,
+                              source_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Ingest the waiting feed files into an append-only store and return its typed rows.
+
+    The store's checkpoint records which files are done, so a run after a stop
+    goes on where the last one ended.  Lines are written by Spark's file sink,
+    which makes each batch visible as a whole and once; malformed lines are in
+    the same store, in a partition of their own.
+    """
+    store = output_dir(spark, "rating-store", store_dir)
+    lines = feed.classify_lines(stream_table(spark, data_dir, "rating_lines", source_dir, files_per_batch))
+    rows = lines.filter("kind != 'skip'").writeStream.partitionBy("kind").format("parquet")
+    run_until_caught_up(rows.option("path", os.path.join(store, "lines")), store)
+    return feed.valid_ratings(stored_lines(spark, store))
+
+
 def stream_ratings_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          source_dir: str | None = None, compact_every: int | None = 10,
-                          max_files: int | None = None) -> DataFrame:
+                          source_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Continuously merge arriving feed ratings into the ratings table.
 
-    Valid timed feed rows are appended to a change log, one folder per
-    micro-batch (replaced on replay, so each line applies once).  The current
-    table is the latest compacted base merged with the changes after it:
-    latest rating per (user, movie), ties to feed rows, then greatest (file,
-    line), then higher rating.  A late row older than the stored one changes
-    nothing.  Every ``compact_every`` batches the merged table is written as a
-    new base version, then a commit marker names it, so readers never see a
-    half-written base and the log they replay stays short.
+    Each micro-batch merges its valid rows with the table that the batch before
+    it left, and writes the result as the next one.  A replayed batch starts
+    from the same table again, so each line applies once.  A late row older than
+    the stored one changes nothing.
     """
     out = output_dir(spark, "stream-ratings-upsert", out_dir)
     lines = stream_table(spark, data_dir, "rating_lines", source_dir, max_files)
-    log_path, quarantine_path = os.path.join(out, "changes"), os.path.join(out, "quarantine")
+    tables, quarantine_path = os.path.join(out, "ratings"), os.path.join(out, "quarantine")
+    start = ingest.table_rows(read_table(spark, data_dir, "ratings"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         classified = feed.classify_lines(batch).persist()
         try:
-            changes = feed.valid_ratings(classified).filter(F.col("rated_at").isNotNull())
-            write_batch(changes, log_path, batch_id)
+            before = start if batch_id == 0 else spark.read.parquet(batch_folder(tables, batch_id - 1))
+            changes = ingest.feed_rows(feed.valid_ratings(classified))
+            write_batch(ingest.latest_ratings(before.unionByName(changes)), tables, batch_id)
             write_batch(feed.quarantine(classified), quarantine_path, batch_id)
         finally:
             classified.unpersist()
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            compact_ratings(spark, data_dir, out, batch_id)
 
     run_until_caught_up(lines.writeStream.foreachBatch(publish), out)
-    return current_ratings(spark, data_dir, out)
-
-
-def _latest_base(spark: SparkSession, out_dir: str, upto: int | None = None) -> int | None:
-    """Batch id of the newest committed base version (at most ``upto``), if any."""
-    commits = read_batches(spark, os.path.join(out_dir, "base_commits"), "version long", keep_batch=True)
-    if upto is not None:
-        commits = commits.filter(F.col(BATCH_COLUMN) <= upto)
-    latest = commits.agg(F.max(BATCH_COLUMN)).first()[0]
-    return None if latest is None else int(latest)
-
-
-def current_ratings(spark: SparkSession, data_dir: str, out_dir: str, upto: int | None = None) -> DataFrame:
-    """The ratings table as of the last committed micro-batch (or batch ``upto``) of the upsert stream."""
-    base_id = _latest_base(spark, out_dir, upto)
-    changes = read_batches(spark, os.path.join(out_dir, "changes"), TYPED_SCHEMA, keep_batch=True)
-    if upto is not None:
-        changes = changes.filter(F.col(BATCH_COLUMN) <= upto)
-    if base_id is None:
-        base = read_table(spark, data_dir, "ratings")
-    else:
-        base = spark.read.parquet(batch_folder(os.path.join(out_dir, "base"), base_id))
-        changes = changes.filter(F.col(BATCH_COLUMN) > base_id)
-    return merge_ratings(base, changes.drop(BATCH_COLUMN))
-
-
-def compact_ratings(spark: SparkSession, data_dir: str, out_dir: str, batch_id: int) -> None:
-    """Write the table as of ``batch_id`` as a base version, then commit it with a marker.
-
-    A committed version stays as it is when its batch is replayed.
-    """
-    if _latest_base(spark, out_dir, upto=batch_id) == batch_id:
-        return
-    merged = current_ratings(spark, data_dir, out_dir, upto=batch_id)
-    write_batch(merged, os.path.join(out_dir, "base"), batch_id)
-    write_batch(spark.createDataFrame([(batch_id,)], "version long"), os.path.join(out_dir, "base_commits"), batch_id)
+    return latest_snapshot(spark, tables).select("user_id", "movie_id", "rating", "rated_at")

@@ -7,6 +7,7 @@ from rankflow.streaming import photos as photo_streams
 from rankflow.streaming import ratings as rating_streams
 
 MODULES = [localities, countries, genres, recommend, reports, ingest, quality, approx, models, tags]
+HELPERS = {"merge_ratings", "latest_ratings", "table_rows", "feed_rows"}
 
 
 def batch_jobs() -> dict:
@@ -15,7 +16,7 @@ def batch_jobs() -> dict:
         for name in dir(module):
             fn = getattr(module, name)
             if (callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__
-                    and not name.startswith("write_") and name != "merge_ratings"):
+                    and not name.startswith("write_") and name not in HELPERS):
                 jobs[name] = fn
     jobs.update({
         "load_places": ingest.load_places, "load_photos": ingest.load_photos,
@@ -32,6 +33,7 @@ def stream_jobs() -> dict:
         "stream_hourly_uploads_watermarked": photo_streams.stream_hourly_uploads_watermarked,
         "stream_photo_dedup": photo_streams.stream_photo_dedup,
         "stream_genre_top_users": rating_streams.stream_genre_top_users,
+        "incremental_rating_ingest": rating_streams.incremental_rating_ingest,
         "stream_rating_feed_ingest": rating_streams.stream_rating_feed_ingest,
         "stream_ratings_upsert": rating_streams.stream_ratings_upsert,
     }

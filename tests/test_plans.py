@@ -42,7 +42,7 @@ def test_filters_and_columns_reach_the_photo_scan(spark, sf_tiny):
 
 
 # Jobs that fit models or write files while being planned are left out here.
-PLANNED_ONLY_SKIP = {"rating_bias_fit", "als_movie_factors", "als_recommendations", "incremental_rating_ingest",
+PLANNED_ONLY_SKIP = {"rating_bias_fit", "als_movie_factors", "als_recommendations", "locality_importance", "tag_cores",
                      "locality_report_reload", "load_place_lookup"}
 
 

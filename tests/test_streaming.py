@@ -73,17 +73,28 @@ def test_dedup_keeps_table_order_when_an_earlier_file_arrives_last(spark):
     assert got == {"1": "as first typed", "2": "only"}
 
 
-def test_replayed_compaction_leaves_the_committed_version(spark):
+def test_replayed_upsert_applies_each_line_once(spark):
     tables = example_tables(spark)
     landing, out = tempfile.mkdtemp(), tempfile.mkdtemp()
-    # A feed line made up for the test.
-    land(spark, landing, "a", [("f1.csv", 1, "1,1,3.0,1600000000")], RATING_LINES)
-    before = sorted_rows(rating_streams.stream_ratings_upsert(spark, tables, out, landing, compact_every=1))
-    base = os.path.join(out, "base", "batch_id=0")
-    files = sorted(os.listdir(base))
-    rating_streams.compact_ratings(spark, tables, out, 0)
-    assert sorted(os.listdir(base)) == files
-    assert sorted_rows(rating_streams.current_ratings(spark, tables, out)) == before
+    # Feed lines made up for the test.
+    for n, line in enumerate(["1,1,3.0,1600000000", "1,1,2.0,1700000000"]):
+        land(spark, landing, f"part-{n}", [(f"f{n}.csv", 1, line)], RATING_LINES)
+        before = sorted_rows(rating_streams.stream_ratings_upsert(spark, tables, out, landing))
+    commits = os.path.join(out, "_checkpoint", "commits")
+    for name in ("1", ".1.crc"):  # as if the run had stopped just before it finished the last batch
+        os.remove(os.path.join(commits, name))
+    assert sorted_rows(rating_streams.stream_ratings_upsert(spark, tables, out, landing)) == before
+    assert (1, 1, 2.0) in {r[:3] for r in before}
+
+
+def test_upsert_keeps_the_last_line_whichever_batch_has_it(spark):
+    tables = example_tables(spark)
+    landing, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    # Feed lines made up for the test: equal times, and the greater file name arrives first.
+    for file, line in (("f9.csv", "1,1,3.0,1700000000"), ("f1.csv", "1,1,4.0,1700000000")):
+        land(spark, landing, file, [(file, 1, line)], RATING_LINES)
+        rows = rating_streams.stream_ratings_upsert(spark, tables, out, landing).collect()
+        assert {r.rating for r in rows if (r.user_id, r.movie_id) == (1, 1)} == {3.0}
 
 
 def test_hourly_uploads_count_late_rows_and_watermark_drops_them(spark):
@@ -113,19 +124,14 @@ def test_feed_stream_is_exactly_once_and_upserts(spark):
     second = [("f2.csv", 1, "1,1,2.0,1500000000"), ("f2.csv", 2, "3,5,1.5,1700000000\r")]
     land(spark, landing, "a", first, RATING_LINES)
     rating_streams.stream_rating_feed_ingest(spark, tables, out, landing)
-    rating_streams.stream_ratings_upsert(spark, tables, out_up, landing, compact_every=1)
+    rating_streams.stream_ratings_upsert(spark, tables, out_up, landing)
     land(spark, landing, "b", second, RATING_LINES)
     typed = rating_streams.stream_rating_feed_ingest(spark, tables, out, landing)
     assert sorted((r.file_name, r.line_no) for r in typed.collect()) == [("f1.csv", 2), ("f2.csv", 1), ("f2.csv", 2)]
-    upserted = rating_streams.stream_ratings_upsert(spark, tables, out_up, landing, compact_every=1)
+    upserted = rating_streams.stream_ratings_upsert(spark, tables, out_up, landing)
     merged = {(r.user_id, r.movie_id): r.rating for r in upserted.collect()}
-    # Both batches were compacted into base versions; the merged view is the same without them.
-    assert {"batch_id=0", "batch_id=1"} <= set(os.listdir(os.path.join(out_up, "base_commits")))
-    uncompacted = ingest.merge_ratings(
-        spark.read.parquet(os.path.join(tables, "ratings.parquet")),
-        spark.read.parquet(os.path.join(out_up, "changes")).drop("batch_id"),
-    )
-    assert sorted(tuple(r) for r in uncompacted.collect()) == sorted(tuple(r) for r in upserted.collect())
+    at_once = ingest.merge_ratings(spark.read.parquet(os.path.join(tables, "ratings.parquet")), typed)
+    assert sorted_rows(at_once) == sorted_rows(upserted)
     assert merged[(1, 1)] == 3.0  # the late 2.0 is older than the feed's 3.0
     assert merged[(3, 5)] == 1.5
     quarantined = spark.read.parquet(os.path.join(out, "quarantine")).select("line").collect()
@@ -133,18 +139,17 @@ def test_feed_stream_is_exactly_once_and_upserts(spark):
 
 
 def test_incremental_ingest_resumes_without_duplicates(spark, sf_small):
-    store = tempfile.mkdtemp()
-    from rankflow.sources.incremental import ingest_feed_files, read_quarantine, read_store
-    from rankflow.sources.tables import read_table
-
-    lines = read_table(spark, sf_small, "rating_lines")
-    # Split the single feed file into several files so the store sees several batches.
-    split = lines.withColumn("file_name", F.concat("file_name", F.lit("#"), (F.col("line_no") % 3).cast("string")))
-    assert ingest_feed_files(spark, split, store, files_per_batch=1, max_batches=1) == 1
-    assert ingest_feed_files(spark, split, store) == 1
-    assert ingest_feed_files(spark, split, store) == 0
-    got = read_store(spark, store)
-    assert got.count() == got.select("file_name", "line_no").distinct().count()
-    expected = ingest.load_rating_lines(spark, sf_small)
-    assert got.count() == expected.count()
-    assert read_quarantine(spark, store).count() == read_quarantine(spark, store).distinct().count()
+    store, landing = tempfile.mkdtemp(), tempfile.mkdtemp()
+    lines = spark.read.parquet(os.path.join(sf_small, "rating_lines.parquet"))
+    parts = [lines.filter(F.col("line_no") % 3 == n).collect() for n in range(3)]
+    done = 0
+    for n in range(4):  # the last run finds nothing new
+        if n < 3:
+            land(spark, landing, f"part-{n}", parts[n], RATING_LINES)
+            done += len(parts[n])
+        got = rating_streams.incremental_rating_ingest(spark, sf_small, store, landing, files_per_batch=1)
+        stored = rating_streams.stored_lines(spark, store)
+        assert stored.count() == stored.select("file_name", "line_no", "line").distinct().count() <= done
+    assert sorted_rows(got) == sorted_rows(ingest.load_rating_lines(spark, sf_small))
+    malformed = lines.join(stored, ["file_name", "line_no"], "left_anti").filter("trim(line) not in ('', '\r') and line not like 'userId%'")
+    assert malformed.count() == 0 and stored.filter("kind = 'malformed'").count() > 0
