@@ -170,7 +170,8 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, size: int, threshold:
     mine = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
     met = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                       lambda other: F.xxhash64("component", F.least(mine, other), F.greatest(mine, other)))
-    dealt = dealing.join(blocks, "component").select("doc", "text", "class", F.explode(met).alias("meeting"))
+    # Written, so that the planner knows its size: where it is small, only the texts that meet are shuffled.
+    dealt = written(dealing.join(blocks, "component").select("doc", "text", "class", F.explode(met).alias("meeting")), "near-duplicates")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in groups(batches, "meeting"):
