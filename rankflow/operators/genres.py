@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.functions.ranking import rank_small, top_per_group
+from rankflow.session import checkpoint_root
 
 
 def rated(ratings: DataFrame) -> DataFrame:
@@ -63,17 +64,25 @@ def genre_user_stats(ratings: DataFrame, genres: DataFrame) -> DataFrame:
     )
 
 
+def most_active_raters(ratings: DataFrame, genres: DataFrame, k: int = 5) -> DataFrame:
+    """``genre, user_id, rating_count, genre_avg, rank``: the ``k`` users with most ratings per genre (ties: user_id)."""
+    stats = genre_ratings(ratings, genres).groupBy("genre", "user_id").agg(
+        F.count(F.lit(1)).alias("rating_count"), F.avg("rating").alias("genre_avg")
+    )
+    return top_per_group(stats, ["genre"], [F.desc("rating_count"), F.asc("user_id")], k, "rank")
+
+
 def genre_top_users(ratings: DataFrame, genres: DataFrame, k: int = 5) -> DataFrame:
     """Per genre the ``k`` users with most ratings (ties: user_id), with both averages.
 
-    The cut happens before the overall averages are attached, so that join
-    sees at most ``k`` rows per genre.
+    The listed users are written once, at most ``k`` per genre however many
+    ratings there are.  Overall averages then read only these users' ratings,
+    without shuffling any other's.
     """
-    stats = genre_ratings(ratings, genres).groupBy("genre", "user_id").agg(
-        F.count(F.lit(1)).alias("rating_count"), F.avg("rating").alias("genre_avg")
-    )
-    top = top_per_group(stats, ["genre"], [F.desc("rating_count"), F.asc("user_id")], k, "rank")
-    overall = user_average_rating(ratings).select("user_id", "overall_avg")
+    checkpoint_root(ratings.sparkSession)
+    top = most_active_raters(ratings, genres, k).checkpoint()
+    listed = F.broadcast(top.select("user_id").distinct())
+    overall = user_average_rating(ratings.join(listed, "user_id", "left_semi")).select("user_id", "overall_avg")
     return top.join(overall, "user_id").select(
         "genre", F.col("rank").cast("int").alias("rank"), "user_id", "rating_count", "genre_avg", "overall_avg"
     )

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from rankflow.operators import genres as genre_ops
 from rankflow.plans import countries, genres, localities, recommend
+from rankflow.sources.loaders import load_movies
+from rankflow.sources.tables import read_table
 
 
 def plan_text(df) -> str:
@@ -27,9 +30,14 @@ def test_no_cartesian_or_python(spark, sf_tiny, name):
         assert forbidden not in text, forbidden
 
 
-@pytest.mark.parametrize("name", ["top_localities_with_tags", "country_top_localities", "genre_top_users"])
-def test_per_group_top_k_is_limited_before_shuffle(spark, sf_tiny, name):
-    df = CORE[name](spark, sf_tiny)
+def most_active_raters(spark, folder):
+    """The part of genre_top_users that reads all ratings."""
+    return genre_ops.most_active_raters(read_table(spark, folder, "ratings"), genre_ops.movie_genres(load_movies(spark, folder)))
+
+
+@pytest.mark.parametrize("job", [localities.top_localities_with_tags, countries.country_top_localities, most_active_raters])
+def test_per_group_top_k_is_limited_before_shuffle(spark, sf_tiny, job):
+    df = job(spark, sf_tiny)
     df.explain()
     text = df._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in text
@@ -61,6 +69,6 @@ def test_no_cartesian_product_anywhere(spark, sf_tiny, name):
 
 
 def test_ratings_scan_is_pruned_and_filtered(spark, sf_tiny):
-    text = plan_text(genres.genre_top_users(spark, sf_tiny))
+    text = plan_text(most_active_raters(spark, sf_tiny))
     assert "PushedFilters: [IsNotNull(rating)" in text
     assert "ReadSchema: struct<user_id:bigint,movie_id:bigint,rating:double>" in text
