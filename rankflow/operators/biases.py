@@ -8,9 +8,9 @@ Predictions are ``mu + b_u + b_i``.  Two estimators:
   error by exact block coordinate descent: with movie biases fixed each user
   bias has a closed form, and vice versa.  The objective is strictly convex,
   so the alternation converges to the joint optimum.  Each sweep is two
-  aggregations over the ratings; each sweep's biases are written as a small
-  table in the shared checkpoint folder, so the plan does not grow with the
-  iteration count.
+  aggregations over the ratings, which are kept once by user and once by movie;
+  each half sweep's biases are written as a small table in the shared checkpoint
+  folder, so the plan does not grow with the iteration count.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from rankflow.operators.genres import rated
 from rankflow.session import scratch_dir
 
 OUTPUT = ["kind", "id", "bias"]
+# (User, movie) sums that one task of a sweep reads.
+CELLS_PER_TASK = 1_000_000
 
 
 def _global_mean(ratings: DataFrame) -> float:
@@ -68,15 +70,17 @@ def _half_sweep(cells: DataFrame, fixed: DataFrame, current: DataFrame, key: str
                 out_col: str, reg: float, omega: float) -> DataFrame:
     """Exact update of one side's biases with the other side fixed, over-relaxed by ``omega``.
 
-    Also records ``_move``, how far each bias moved, for the convergence check.
+    ``cells`` lie by ``other``, as the fixed biases do after a shuffle of their
+    own, so only sums are shuffled.  Also records ``_move``, how far each bias
+    moved, for the convergence check.
     """
     solved = (
-        cells.join(fixed, other)
+        cells.join(fixed.select(other, fixed_col).hint("merge"), other)
         .groupBy(key)
         .agg((F.sum(F.col("s") - F.col("n") * F.col(fixed_col)) / (F.lit(reg) + F.sum("n"))).alias("_gs"))
     )
     relaxed = F.lit(1.0 - omega) * F.col(out_col) + F.lit(omega) * F.col("_gs")
-    return solved.join(current.select(key, out_col), key).select(
+    return solved.join(current.select(key, out_col).hint("merge"), key).select(
         key, relaxed.alias(out_col), F.abs(relaxed - F.col(out_col)).alias("_move")
     )
 
@@ -108,39 +112,36 @@ def fit_biases(ratings: DataFrame, reg: float = 10.0, tolerance: float = 1e-8, m
         rows.groupBy("user_id", "movie_id").agg(F.sum(F.col("rating") - mu).alias("s"), F.count(F.lit(1)).alias("n")),
         os.path.join(scratch, "cells"),
     )
-    movie = cells.select("movie_id").distinct().withColumn("b_i", F.lit(0.0))
-    user = cells.select("user_id").distinct().withColumn("b_u", F.lit(0.0))
+    parts = max(ratings.sparkSession.sparkContext.defaultParallelism, math.ceil(cells.count() / CELLS_PER_TASK))
+    by_user, by_movie = (cells.repartition(parts, key).sortWithinPartitions(key).persist() for key in ("user_id", "movie_id"))
+    movie = _written(cells.select("movie_id").distinct().withColumn("b_i", F.lit(0.0)), os.path.join(scratch, "movie-0"))
+    user = _written(cells.select("user_id").distinct().withColumn("b_u", F.lit(0.0)), os.path.join(scratch, "user-0"))
     omega = 1.0
     changes: list[float] = []
-    cached: list[DataFrame] = []
-    for sweep in range(1, max_sweeps + 1):
-        # A sweep reads the previous iterates twice (to solve and to relax), so
-        # the plan doubles per sweep: iterates are cached in between and
-        # written out as small tables every ``check_every`` sweeps, which cuts
-        # the lineage and is where convergence is checked.
-        new_user = _half_sweep(cells, movie, user, "user_id", "movie_id", "b_i", "b_u", reg, omega).cache()
-        new_movie = _half_sweep(cells, new_user, movie, "movie_id", "user_id", "b_u", "b_i", reg, omega).cache()
-        cached.extend([new_user, new_movie])
-        if sweep % check_every:
-            user, movie = new_user, new_movie
-            continue
-        user = _written(new_user, os.path.join(scratch, f"user-{sweep}"))
-        movie = _written(new_movie, os.path.join(scratch, f"movie-{sweep}"))
-        for df in cached:
-            df.unpersist()
-        cached = []
-        change = max(_largest_move(movie), _largest_move(user))
-        if change < tolerance:
-            break
-        if omega == 1.0:
-            # The first steps are transient; the rate is read from the decay
-            # between the second and third checks, ``check_every`` sweeps apart.
-            changes.append(change)
-            if len(changes) == 3 and changes[1] > 0:
-                rate = min(max((changes[2] / changes[1]) ** (1.0 / check_every), 0.0), 0.99)
-                omega = 2.0 / (1.0 + math.sqrt(1.0 - rate))
-    else:
-        raise RuntimeError(f"the bias fit didn't converge to {tolerance} in {max_sweeps} sweeps")
+    try:
+        for sweep in range(1, max_sweeps + 1):
+            # Each side is written before the other reads it, so every plan stays as small as the first.
+            user = _written(_half_sweep(by_movie, movie, user, "user_id", "movie_id", "b_i", "b_u", reg, omega),
+                            os.path.join(scratch, f"user-{sweep}"))
+            movie = _written(_half_sweep(by_user, user, movie, "movie_id", "user_id", "b_u", "b_i", reg, omega),
+                             os.path.join(scratch, f"movie-{sweep}"))
+            if sweep % check_every:
+                continue
+            change = max(_largest_move(movie), _largest_move(user))
+            if change < tolerance:
+                break
+            if omega == 1.0:
+                # The first steps are transient; the rate is read from the decay
+                # between the second and third checks, ``check_every`` sweeps apart.
+                changes.append(change)
+                if len(changes) == 3 and changes[1] > 0:
+                    rate = min(max((changes[2] / changes[1]) ** (1.0 / check_every), 0.0), 0.99)
+                    omega = 2.0 / (1.0 + math.sqrt(1.0 - rate))
+        else:
+            raise RuntimeError(f"the bias fit didn't converge to {tolerance} in {max_sweeps} sweeps")
+    finally:
+        by_user.unpersist()
+        by_movie.unpersist()
     return _with_global(
         [_rows("user", user.select("user_id", F.col("b_u").alias("bias")), "user_id"),
          _rows("movie", movie.select("movie_id", F.col("b_i").alias("bias")), "movie_id")],

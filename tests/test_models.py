@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from rankflow.operators import biases
 from rankflow.operators.biases import fit_biases
 from rankflow.plans import approx, countries, genres, models
 from rankflow.plans.localities import locality_tag_counts
@@ -145,3 +146,16 @@ def test_als_takes_ids_beyond_32_bits(spark):
     ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, rated_at timestamp")
     learned = {(r.kind, r.id) for r in factor_table(train_als(ratings, rank=2, max_iter=2)).collect()}
     assert learned == {("user", far + u) for u in range(4)} | {("movie", far + m) for m in range(3)}
+
+
+def test_bias_fit_plans_stay_small(spark, monkeypatch):
+    joins, written = [], biases._written
+
+    def noted(df, path):
+        joins.append(df._jdf.queryExecution().analyzed().toString().count("Join Inner"))
+        return written(df, path)
+
+    monkeypatch.setattr(biases, "_written", noted)
+    rows = [rating(u, m, float(u * m % 5 + 1)) for u in range(6) for m in range(u % 3, 5)]
+    fit_biases(spark.createDataFrame(rows, "user_id long, movie_id long, rating double, rated_at timestamp"))
+    assert max(joins) == 2
