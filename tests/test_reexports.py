@@ -64,3 +64,12 @@ def test_photo_ids_are_forgotten(spark):
         reexports.stream_photo_dedup_within(spark, "", out, landing)
     kept = spark.read.format("statestore").option("stateVarName", "passed").load(f"{out}/_checkpoint")
     assert kept.count() <= 40
+
+
+def test_photo_ids_are_remembered_in_buckets(spark, monkeypatch):
+    monkeypatch.setattr(reexports, "BUCKETS", 4)
+    landing, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    land(spark, landing, "a", [photo(str(k), "u", "", "p", uploaded=START) for k in range(40)], PHOTOS)
+    assert reexports.stream_photo_dedup_within(spark, "", out, landing).count() == 40
+    kept = spark.read.format("statestore").option("stateVarName", "passed").load(f"{out}/_checkpoint")
+    assert (kept.count(), kept.select("key").distinct().count()) == (40, 4)
