@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rankflow.operators import bursts, importance, nearby, panels, tag_graph
 from rankflow.plans import countries, genres, tags
+from rankflow.sources.tables import PHOTOS
 from tests.tables import photo, rating, write_tables
 
 
@@ -68,6 +69,14 @@ def test_cores_equal_peeling(spark):
     assert tag_graph.cores(spark.createDataFrame([], "tag string, other string")).collect() == []
 
 
+def test_linked_tags_are_numbers(spark):
+    photos = [photo(str(k), f"u{k % 2}", "sun sea" if k < 2 else "sun sky", "p") for k in range(3)]
+    links, names = tag_graph.tag_links(spark.createDataFrame(photos, PHOTOS))
+    name = {r.tag: r["name"] for r in names.collect()}
+    assert dict(links.dtypes) == {"tag": "bigint", "other": "bigint"}
+    assert sorted((name[r.tag], name[r.other]) for r in links.collect()) == [("sea", "sun"), ("sun", "sea")]
+
+
 def all_choices(gains: list[float], price: float) -> tuple[float, int, list]:
     """The best set of weeks by trying each."""
     best = (0.0, 0, [])
