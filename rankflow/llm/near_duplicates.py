@@ -44,6 +44,8 @@ from rankflow.llm.tables import written
 
 ORDERS_AT_ONCE = 4
 FILTERS = 50
+# Bits that tell most texts apart from those looked for: 4 MB, however many texts there are.
+MARKS = 1 << 25
 
 _RNG = np.random.default_rng(5)
 _FLIP = _RNG.integers(0, 2**32, ORDERS_AT_ONCE * FILTERS, dtype=np.uint32)[:, None]
@@ -83,6 +85,21 @@ def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("words"), F.xxhash64(text_col).alias("text"))
 
 
+def with_marks(rows: DataFrame, wanted: DataFrame, text: str) -> DataFrame:
+    """``rows`` and ``marked``: false only if no row of ``wanted`` has the same text hash.
+
+    A few other rows are marked as well.  Rows without a mark need no join with
+    ``wanted``, so that their texts aren't shuffled.
+    """
+    place = F.pmod(F.col(text), F.lit(MARKS)) + 1
+    marks = wanted.groupBy(F.bitmap_bucket_number(place).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits"))
+    bit = F.bitmap_bit_position(place).cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.withColumn("_bucket", F.bitmap_bucket_number(place)).join(F.broadcast(marks), "_bucket", "left").withColumn(
+        "marked", F.coalesce(F.getbit(byte, bit % 8) == 1, F.lit(False))).drop("_bucket", "_bits")
+
+
 def sketches(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
     """``doc, text`` (a hash), ``n_shingles, set_a, set_b`` (a 128-bit hash of the set) and the filter ``keys``."""
 
@@ -170,7 +187,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, size: int, threshold:
     mine = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
     met = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                       lambda other: F.xxhash64("component", F.least(mine, other), F.greatest(mine, other)))
-    # Written, so that the planner knows its size: where it is small, only the texts that meet are shuffled.
+    # Written, since it is read twice: to mark the texts that meet, so that only they are shuffled, and to deal them out.
     dealt = written(dealing.join(blocks, "component").select("doc", "text", "class", F.explode(met).alias("meeting")), "near-duplicates")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +199,8 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, size: int, threshold:
                 a, b = zip(*links)
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    together = with_class(_rows(docs, id_col, text_col), dealt, "meeting", "class", "words")
+    meeting = with_marks(_rows(docs, id_col, text_col), dealt, "text").filter("marked")
+    together = with_class(meeting, dealt, "meeting", "class", "words")
     links = together.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(verify, "a long, b long")
     joined = connected_components(links, "a", "b", "near-duplicates")
     linked = joined.join(classes.select("class", "first.doc"), F.col("node") == F.col("class")).select("class", "component", "doc")
@@ -207,6 +225,9 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     or goes on its own.  Rows that share a group's least id stay together.
     """
     rows = _grouped(docs, id_col, text_col, size, threshold, block)
-    others = written(rows.filter(~F.col("doc").eqNullSafe(F.col("group"))).select("doc", F.col("text").alias("hash")), "near-duplicates")
-    same = F.col(id_col).cast("long").eqNullSafe(others["doc"]) & (F.xxhash64(docs[text_col]) == others["hash"])
-    return docs.join(others, same, "left_anti")
+    others = written(rows.filter(~F.col("doc").eqNullSafe(F.col("group"))).select("doc", "text"), "near-duplicates")
+    named = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("doc"), F.xxhash64(text_col).alias("text"))
+    found = with_marks(named, others, "text")
+    same = found["doc"].eqNullSafe(others["doc"]) & (found["text"] == others["text"])
+    left = found.filter("marked").join(others, same, "left_anti")
+    return found.filter("NOT marked").select("row.*").unionByName(left.select("row.*"))

@@ -73,3 +73,10 @@ def test_pipeline_stages(spark, tmp_path):
     clean = corpus_pipeline.drop_contaminated_documents(spark, one_each, str(tmp_path))
     assert {r.doc_id for r in clean.collect()} == set(texts) - {30, 31} and clean.columns == docs.columns
     assert {r.doc_id for r in corpus_pipeline.pack_sequences(spark, clean, str(tmp_path)).collect()} == set(texts) - {30, 31}
+
+
+def test_only_texts_that_may_be_wanted_are_marked(spark):
+    rows = spark.range(20_000).selectExpr("xxhash64(id) AS text", "id")
+    found = near_duplicates.with_marks(rows, rows.filter("id % 40 = 0"), "text")
+    wanted, others = (found.filter(f"marked AND id % 40 {sign} 0").count() for sign in ("=", "!="))
+    assert wanted == 500 and others < 20
