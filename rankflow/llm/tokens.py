@@ -13,7 +13,7 @@ if TYPE_CHECKING:
 
 # How byte-level BPE vocabularies of this family split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KEPT_WORDS = 700_000
+KEPT_WORDS = 200_000
 
 # Marks after a word's last letter are merged apart from it.
 _MARKS = "!#$%&*+,-./:;<=>?@^_|~)]}"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 import random
 
 import numpy as np
@@ -80,3 +81,11 @@ def test_only_texts_that_may_be_wanted_are_marked(spark):
     found = near_duplicates.with_marks(rows, rows.filter("id % 40 = 0"), "text")
     wanted, others = (found.filter(f"marked AND id % 40 {sign} 0").count() for sign in ("=", "!="))
     assert wanted == 500 and others < 20
+
+
+def test_an_encoder_keeps_little_memory_however_many_words_it_meets():
+    encoder = tokens.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for k in range(0, 650_000, 10_000):
+        encoder.encode(" ".join(f"made{i}" for i in range(k, k + 10_000)))  # words made up for this test
+    kept = encoder._words
+    assert sys.getsizeof(kept) + sum(sys.getsizeof(word) + sys.getsizeof(ids) for word, ids in kept.items()) < 50e6
