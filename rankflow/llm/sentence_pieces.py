@@ -6,7 +6,9 @@ of equal ones.  The first pair is merged, its new neighbours join the agenda,
 and so on until none is left.  Characters without a piece become their bytes.
 
 Two characters that no piece holds side by side never meet in a merge, so a
-text can be cut there, and the ids of common parts are remembered.
+text can be cut there, and the ids of common parts are remembered.  The words
+that some texts bring for the first time are merged together: each step merges
+the best pair of every word with as many symbols.
 
 A null text counts as empty; it has the begin and end ids only.  Repeated rows
 are encoded as often as they occur.
@@ -20,7 +22,10 @@ from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from operator import add
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +55,14 @@ class _Kept(dict):
         return found
 
 
+def _joined(parts: pa.LargeBinaryArray) -> tuple[bytes, np.ndarray]:
+    """The parts of a fresh array end to end, and where each begins, with the end of the last."""
+    if not len(parts):
+        return b"", np.zeros(1, np.int64)
+    bounds = np.frombuffer(parts.buffers()[1], np.int64)[:len(parts) + 1]
+    return parts.buffers()[2][:int(bounds[-1])].to_pybytes(), bounds
+
+
 class Vocabulary:
     """A SentencePiece vocabulary of merge type, with bytes for characters it lacks.
 
@@ -81,11 +94,21 @@ class Vocabulary:
         for byte, k in self._byte.items():
             self._surface[k] = bytes([byte])
         self._surface[model.trainer_spec.unk_id] = model.trainer_spec.unk_surface.encode()
+        self._surfaces = pa.array(self._surface, pa.large_binary())
         self._starts_with_space = {k for piece, k in normal.items() if piece[0] == SPACE}
         self._neighbours = {piece[i:i + 2] for piece in normal for i in range(len(piece) - 1)}
         self._splits_at_spaces = not any(pair[1] == SPACE != pair[0] for pair in self._neighbours)
         self._merged = _Kept(self._merge)
         self._words = _Kept(lambda word: self._cut(SPACE + word))
+        self._character = np.full(0x110000, -1, np.int32)
+        for piece, k in normal.items():
+            if len(piece) == 1:
+                self._character[ord(piece)] = k
+        halves = [(normal.get(piece[:i], -1), normal.get(piece[i:], -1), k)
+                  for piece, k in normal.items() for i in range(1, len(piece))]
+        left, right, self._whole = np.array([h for h in halves if min(h) >= 0], np.int64).reshape(-1, 3).T
+        self._pairs = pd.Index(left << 32 | right)
+        self._pair_place = np.array([*(self._place[model.pieces[k].piece] for k in self._whole), _NEVER])
 
     def _merge(self, text: str) -> bytes:
         """Ids of a text by merging the best neighbours first."""
@@ -149,19 +172,93 @@ class Vocabulary:
             return self._merge(text)
         return b"".join([self._merged[text[a:b]] for a, b in zip([0, *cuts], [*cuts, len(text)])])
 
+    def _places(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Places of the pieces that neighbouring symbols make."""
+        return self._pair_place[self._pairs.get_indexer((left.astype(np.int64) << 32 | right).ravel())].reshape(left.shape)
+
+    def _merge_words(self, words: list[str]) -> None:
+        """Find and remember the ids of many short words; those with characters that are no pieces are left out."""
+        marked = [SPACE + word for word in words]
+        lengths = np.fromiter(map(len, marked), np.int64, len(marked))
+        order = np.argsort(lengths, kind="stable")
+        lengths = lengths[order]
+        text = "".join([marked[k] for k in order]).encode("utf-32-le", "surrogatepass")
+        symbols = self._character[np.frombuffer(text, np.uint32)]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        # Words of one width are the rows of a table.  A merge makes a row one
+        # narrower, so it goes on with the next width.
+        rows, table, places = order[:0], np.zeros((0, lengths[-1]), np.int32), np.zeros((0, lengths[-1] - 1), np.int64)
+        for width in range(lengths[-1], 0, -1):
+            a, b = np.searchsorted(lengths, [width, width + 1])
+            fresh = symbols[ends[a]:ends[b]].reshape(-1, width)
+            whole = (fresh >= 0).all(axis=1)
+            fresh = fresh[whole]
+            rows, table = np.concatenate([rows, order[a:b][whole]]), np.concatenate([table, fresh])
+            places = np.concatenate([places, self._places(fresh[:, :-1], fresh[:, 1:])])
+            if width > 1:
+                best = places.argmin(axis=1)
+                ready = places[np.arange(len(rows)), best] == _NEVER
+            else:
+                ready = np.ones(len(rows), bool)
+            ids = table[ready].tobytes()
+            self._words.update(
+                (words[row], ids[k:k + 4 * width]) for row, k in zip(rows[ready].tolist(), range(0, len(ids), 4 * width))
+            )
+            if width > 1:
+                rows, table, places = self._merge_best(rows[~ready], table[~ready], places[~ready], best[~ready])
+
+    def _merge_best(self, rows: np.ndarray, table: np.ndarray, places: np.ndarray, best: np.ndarray) -> tuple:
+        """Merge the symbols at ``best`` and ``best + 1`` of every row."""
+        n, width = table.shape
+        each = np.arange(n)
+        pairs = table[each, best].astype(np.int64) << 32 | table[each, best + 1]
+        table[each, best] = self._whole[self._pairs.get_indexer(pairs)]
+        kept = np.ones((n, width), bool)
+        kept[each, best + 1] = False
+        table = table[kept].reshape(n, width - 1)
+        kept = np.ones((n, width - 1), bool)
+        kept[each, best] = False
+        places = places[kept].reshape(n, width - 2)
+        k = np.flatnonzero(best > 0)
+        places[k, best[k] - 1] = self._places(table[k, best[k] - 1], table[k, best[k]])
+        k = np.flatnonzero(best < width - 2)
+        places[k, best[k]] = self._places(table[k, best[k]], table[k, best[k] + 1])
+        return rows, table, places
+
+    def _has_single_spaces(self, text: str) -> bool:
+        """Whether the words between a text's spaces can be encoded one by one."""
+        return self._splits_at_spaces and "  " not in text and text[:1] != " " != text[-1:] and SPACE not in text
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """``encode`` of every text; their new words are merged together."""
+        single = [k for k, text in enumerate(texts) if text and self._has_single_spaces(text)]
+        split = pc.split_pattern(pa.array([texts[k] for k in single], pa.large_string()), " ")
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = [*map(self._words.get, distinct)]
+        new = [word for word, found in zip(distinct, known) if found is None and len(word) < KEPT_LENGTH]
+        if len(self._words) + len(new) > KEPT_PARTS:
+            self._words.clear()
+        if new:
+            self._merge_words(new)
+        parts = [found or self._words[word] for word, found in zip(distinct, known)]
+        joined, bounds = _joined(pa.array(parts, pa.large_binary()).take(words.indices))
+        bounds = bounds[split.offsets.to_numpy()].tolist()
+        ids = dict(zip(single, (self._begin + joined[a:b] + self._end for a, b in zip(bounds, bounds[1:]))))
+        return [ids[k] if k in ids else self.encode(text) for k, text in enumerate(texts)]
+
     def encode(self, text: str) -> bytes:
         """Little-endian unsigned 32-bit ids, the begin and end ids included."""
         if not text:
             return self._begin + self._end
-        single = "  " not in text and text[0] != " " != text[-1] and SPACE not in text
-        if single and self._splits_at_spaces:
+        if self._has_single_spaces(text):
             return b"".join([self._begin, *map(self._words.__getitem__, text.split(" ")), self._end])
         return self._begin + self._cut(SPACE + text.replace(" ", SPACE)) + self._end
 
     def decode(self, ids: bytes) -> str:
         """The text of ids that ``encode`` gave."""
         numbers = array("I", ids)
-        found = b"".join(map(self._surface.__getitem__, numbers))
+        found, _ = _joined(self._surfaces.take(pa.array(np.frombuffer(ids, np.uint32))))
         first = next((k for k in numbers if self._surface[k]), None)
         return (found[1:] if first in self._starts_with_space else found).decode(errors="replace")
 
@@ -195,7 +292,7 @@ def encode_and_decode(docs: DataFrame, path: str, check: bool = True, id_col: st
             for row, data, offsets in slices(batch.column(1)):
                 raw = data.tobytes()
                 texts = [raw[a:b].decode() for a, b in zip(offsets[:-1], offsets[1:])]
-                ids = [own.encode(text) for text in texts]
+                ids = own.encode_all(texts)
                 decoded = [own.decode(k) for k in ids]
                 agrees = [None] * len(texts)
                 if check:

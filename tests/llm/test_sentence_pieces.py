@@ -46,3 +46,19 @@ def test_both_agendas_give_the_same_pieces(path):
     for _ in range(500):
         text = "".join(rng.choice("aeinorstlh▁") for _ in range(rng.randint(1, 60)))
         assert own._merge_short(text) == own._merge_long(text)
+
+
+def test_new_words_of_some_texts_are_merged_together(path, monkeypatch):
+    rng, own = random.Random(43), sentence_pieces.Vocabulary(path)
+    words = ["".join(rng.choice("aeinorstlhé.中🙂\n") for _ in range(rng.randint(1, 45))) for _ in range(800)]
+    texts = [t or "" for t in ODD] + [" ".join(rng.choices(words, k=30)) for _ in range(100)]
+    expected = [own.encode(text) for text in texts]
+    for kept in (10**6, 100):
+        monkeypatch.setattr(sentence_pieces, "KEPT_PARTS", kept)
+        own = sentence_pieces.Vocabulary(path)
+        assert own.encode_all(texts) == expected
+        assert own.encode_all(texts[::-1]) == expected[::-1]
+        assert own.encode_all([]) == []
+    own = sentence_pieces.Vocabulary(path)
+    monkeypatch.setattr(own, "_merge", None)
+    assert own.encode_all(["tokens of a text", "a text"])[1] == expected[0][:4] + own._words["a"] + own._words["text"] + expected[0][4:]
